@@ -8,13 +8,17 @@ after the tables; the tests run both and compare.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import digest, drop_columns, hash_columns, lowercase_names, with_source_file
 from tierline.operators.summary import approx_distinct_ids, counts_with_distinct, tag_and_union
 from tierline.operators.upsert import latest_by_key
 from tierline.plans.layout import fresh_folder, join_path
+from tierline.sources import synthetic
 from tierline.sources.files import append_csv, read_csv_typed
 
 FEEDS = ("user_feed", "product_feed", "order_feed")
@@ -252,3 +256,72 @@ def events_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table through CSV and back, microsecond timestamps kept."""
     return csv_round_trip(spark, table(spark, data_dir, "events"), fresh_folder(spark, "events_csv"))
 
+
+
+# -- generated feeds -------------------------------------------------------
+
+# Run time stamped on generated rows by the jobs below, so reruns agree.
+GENERATED_AT = datetime(2026, 5, 4, 9, 15, tzinfo=timezone.utc)
+GENERATOR_SEED = 42
+
+
+def feed_size(spark: SparkSession, data_dir: str, feed: str) -> int:
+    """Distinct non-null ids of a feed: the row count of one generated run."""
+    n = table(spark, data_dir, feed).agg(F.count_distinct("id")).first()[0]
+    return max(int(n or 0), 1)
+
+
+def synthetic_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One generated run of users, as many as the user feed has ids."""
+    return synthetic.users(spark, feed_size(spark, data_dir, "user_feed"), GENERATOR_SEED, GENERATED_AT)
+
+
+def synthetic_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One generated run of products, as many as the product feed has ids."""
+    return synthetic.products(spark, feed_size(spark, data_dir, "product_feed"), GENERATOR_SEED, GENERATED_AT)
+
+
+def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One generated run of orders, as many as the order feed has ids."""
+    return synthetic.orders(spark, feed_size(spark, data_dir, "order_feed"), GENERATOR_SEED, GENERATED_AT)
+
+
+REQUESTED_KINDS = ("users", "products", "orders", "Users", "customers", "")
+
+
+def generate_kinds(spark: SparkSession, data_dir: str, kinds=REQUESTED_KINDS) -> DataFrame:
+    """Generate each requested kind on its own; unknown kinds are refused.
+
+    One row per request: the kind as given, whether it was accepted and
+    how many rows were generated (0 when refused).
+    """
+    sizes = {
+        "users": feed_size(spark, data_dir, "user_feed"),
+        "products": feed_size(spark, data_dir, "product_feed"),
+        "orders": feed_size(spark, data_dir, "order_feed"),
+    }
+    frames = []
+    for kind in kinds:
+        try:
+            rows = synthetic.generate(spark, kind, sizes.get(kind, 1), GENERATOR_SEED, GENERATED_AT)
+        except synthetic.UnknownKindError:
+            frames.append(spark.createDataFrame([(kind, False, 0)], "kind string, accepted boolean, rows bigint"))
+            continue
+        frames.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(kind).alias("kind"), F.lit(True).alias("accepted"), "rows"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
+def land_generated_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate one run sized like the feeds and land it as CSV in a new folder."""
+    root = fresh_folder(spark, "generated")
+    return synthetic.land_run(
+        spark, root,
+        n_users=feed_size(spark, data_dir, "user_feed"),
+        n_products=feed_size(spark, data_dir, "product_feed"),
+        n_orders=feed_size(spark, data_dir, "order_feed"),
+        seed=GENERATOR_SEED, at=GENERATED_AT,
+    )

@@ -186,19 +186,21 @@ def refresh_feed(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFra
 
 
 def summarize_gold(
-    spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec], id_column: str = "id"
+    spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec], id_column: str | None = "id"
 ) -> DataFrame:
     """Materialize ``summary_statistics_gold``: one row per gold table.
 
     ``table_name`` is the qualified name ``<catalog>.<gold schema>.<feed>_clean``.
-    An empty list stores and returns an empty summary.
+    ``unique_ids`` counts non-null values of ``id_column``, or of each
+    feed's first key when it is None. An empty list stores and returns an
+    empty summary.
     """
     layout.create_schemas(spark, layout.gold_schema)
     frames = [
         table_stats(
             spark.read.table(layout.table(layout.gold_schema, s.gold)),
             layout.qualified(layout.gold_schema, s.gold),
-            id_column,
+            id_column or s.keys[0],
         )
         for s in specs
     ]

@@ -4,24 +4,25 @@ Open-source Spark has no ``MERGE`` for Parquet tables and a streaming frame
 rejects the ranking needed for "latest row per key", so each micro-batch is
 merged in ``foreachBatch``:
 
-1. the batch is unioned with the newest complete snapshot of gold written
-   by an earlier micro-batch;
+1. the batch is unioned with the newest complete snapshot of gold;
 2. ``latest_by_key`` reduces the union and the result is written as a new
-   snapshot folder, then recorded in an append-only manifest;
+   snapshot folder (a new version), then recorded in an append-only
+   manifest together with the micro-batch id;
 3. the gold view is pointed at the new snapshot.
 
 A replayed micro-batch (for instance after a crash between the snapshot
 write and the checkpoint commit) finds its batch id in the manifest and
-changes nothing. Readers resolve the view to one snapshot folder, which is
-never rewritten, so they always see a complete table. Because the
+changes nothing; a crash before the manifest record simply redoes the
+batch from the same base. Readers resolve the view to one snapshot folder,
+which is never rewritten, so they always see a complete table. Because the
 reduction is associative, commutative and idempotent, gold equals the same
 rule applied once to all rows, whatever the batching, order or replays.
 
 Storage under the gold path::
 
     epochs/                 append-only log of rebuilds (epoch numbers)
-    e<epoch>/manifest/      batch_id -> snapshot folder, append-only
-    e<epoch>/snapshots/b<batch_id>/   one complete Parquet table each
+    e<epoch>/manifest/      version, batch id, snapshot folder; append-only
+    e<epoch>/snapshots/v<version>/   one complete Parquet table each
 
 A rebuild starts a new epoch with a fresh checkpoint, so the new stream
 re-reads every silver row exactly once; older epochs stay untouched.
@@ -41,10 +42,8 @@ from tierline.operators.upsert import latest_by_key
 from tierline.plans.layout import join_path
 from tierline.streaming.layers import run_to_end
 
-_MANIFEST_SCHEMA = "batch_id bigint, snapshot string"
+_MANIFEST_SCHEMA = "version bigint, batch_id bigint, snapshot string"
 _EPOCH_SCHEMA = "epoch bigint"
-# Batch id of the empty snapshot that declares the table before any data.
-_DECLARED = -1
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,6 +57,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    version: int
+    path: str
+
+
 @dataclass(frozen=True)
 class GoldTarget:
     """A gold table: catalog view name, storage path and checkpoint root."""
@@ -93,19 +98,21 @@ class GoldTarget:
     def _manifest(self, spark: SparkSession, epoch: int) -> DataFrame | None:
         return _read_or_none(spark, self._epoch_path(epoch, "manifest"))
 
-    def latest_snapshot(
-        self, spark: SparkSession, epoch: int, before: int | None = None
-    ) -> tuple[int, str] | None:
+    def current(self, spark: SparkSession, epoch: int | None = None) -> Snapshot | None:
+        """The newest complete snapshot of an epoch (default: the current one)."""
+        epoch = self.epoch(spark) if epoch is None else epoch
         manifest = self._manifest(spark, epoch)
         if manifest is None:
             return None
-        if before is not None:
-            manifest = manifest.where(F.col("batch_id") < before)
-        row = manifest.orderBy(F.col("batch_id").desc()).select("batch_id", "snapshot").first()
-        return (int(row[0]), row[1]) if row else None
+        row = manifest.orderBy(F.col("version").desc()).select("version", "snapshot").first()
+        return Snapshot(int(row[0]), row[1]) if row else None
+
+    def _recorded(self, spark: SparkSession, epoch: int, batch_id: int) -> bool:
+        manifest = self._manifest(spark, epoch)
+        return manifest is not None and manifest.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def _record(self, spark: SparkSession, epoch: int, batch_id: int, snapshot: str) -> None:
-        spark.createDataFrame([(batch_id, snapshot)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
+    def _record(self, spark: SparkSession, epoch: int, version: int, batch_id: int | None, path: str) -> None:
+        spark.createDataFrame([(version, batch_id, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self._epoch_path(epoch, "manifest"))
 
@@ -123,39 +130,44 @@ class GoldTarget:
         view at the newest snapshot of the current epoch.
         """
         epoch = self.epoch(spark)
-        latest = self.latest_snapshot(spark, epoch)
+        latest = self.current(spark, epoch)
         if latest is None:
-            empty = self._epoch_path(epoch, "snapshots", f"b{_DECLARED}")
+            empty = self._epoch_path(epoch, "snapshots", "v0")
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(empty)
-            self._record(spark, epoch, _DECLARED, empty)
-            latest = (_DECLARED, empty)
-        self._point_view(spark, latest[1])
+            self._record(spark, epoch, 0, None, empty)
+            latest = Snapshot(0, empty)
+        self._point_view(spark, latest.path)
         return epoch
 
-    def merge_batch(
+    def merge(
         self,
-        batch: DataFrame,
-        batch_id: int,
-        epoch: int,
+        changes: DataFrame,
         keys: Sequence[str],
         sequence: str,
         tie_breakers: Sequence[str] = (),
-    ) -> None:
-        """Fold one micro-batch into a new snapshot; a replay is a no-op."""
-        spark = batch.sparkSession
-        manifest = self._manifest(spark, epoch)
-        if manifest is not None and manifest.where(F.col("batch_id") == batch_id).count() > 0:
-            return
-        base = self.latest_snapshot(spark, epoch, before=batch_id)
-        changes = batch
+        batch_id: int | None = None,
+        epoch: int | None = None,
+    ) -> Snapshot | None:
+        """Fold a frame of changes into a new snapshot and point the view at it.
+
+        With a ``batch_id`` already recorded this is a replay and nothing
+        happens. Without one (an ad-hoc merge) a new version is always made.
+        """
+        spark = changes.sparkSession
+        epoch = self.epoch(spark) if epoch is None else epoch
+        if batch_id is not None and self._recorded(spark, epoch, batch_id):
+            return None
+        base = self.current(spark, epoch)
+        rows = changes
         if base is not None:
-            previous = spark.read.parquet(base[1])
-            changes = previous.unionByName(batch)
-        merged = latest_by_key(changes, keys, sequence, tie_breakers)
-        snapshot = self._epoch_path(epoch, "snapshots", f"b{batch_id}")
-        merged.write.mode("overwrite").parquet(snapshot)
-        self._record(spark, epoch, batch_id, snapshot)
-        self._point_view(spark, snapshot)
+            rows = spark.read.parquet(base.path).unionByName(changes)
+        merged = latest_by_key(rows, keys, sequence, tie_breakers)
+        version = (base.version if base else 0) + 1
+        path = self._epoch_path(epoch, "snapshots", f"v{version}")
+        merged.write.mode("overwrite").parquet(path)
+        self._record(spark, epoch, version, batch_id, path)
+        self._point_view(spark, path)
+        return Snapshot(version, path)
 
 
 def upsert_stream(
@@ -171,7 +183,7 @@ def upsert_stream(
     epoch = target.declare(spark, source.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge_batch(batch, batch_id, epoch, keys, sequence, tie_breakers)
+        target.merge(batch, keys, sequence, tie_breakers, batch_id=batch_id, epoch=epoch)
 
     writer = (
         source.writeStream.foreachBatch(merge)

@@ -43,7 +43,12 @@ def write_stream_table(
     checkpoint: str,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Append a streaming frame to a path-backed Parquet table and wait."""
+    """Append a streaming frame to a path-backed Parquet table and wait.
+
+    A table of that name registered at another location is refused rather
+    than written into.
+    """
+    check_location(df.sparkSession, table, path)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -58,6 +63,32 @@ def write_stream_table(
     return query
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """Storage location of a catalog table, or None if it is not registered."""
+    if not spark.catalog.tableExists(table):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def _same_path(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return p.rstrip("/")
+
+    return norm(a) == norm(b)
+
+
+def check_location(spark: SparkSession, table: str, path: str) -> None:
+    location = table_location(spark, table)
+    if location is not None and not _same_path(location, path):
+        raise ValueError(f"table {table} is registered at {location}, not at {path}")
+
+
 def bronze_frame(
     spark: SparkSession,
     source_path: str,
