@@ -95,26 +95,22 @@ class GoldTarget:
         return join_path(self.checkpoint_root, f"e{epoch}")
 
     # -- snapshots ------------------------------------------------------
-    def _manifest(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        return _read_or_none(spark, self._epoch_path(epoch, "manifest"))
+    def manifest(self, spark: SparkSession, epoch: int | None = None) -> "Manifest":
+        """The epoch's manifest: one short row per snapshot, read once."""
+        epoch = self.epoch(spark) if epoch is None else epoch
+        df = _read_or_none(spark, self._epoch_path(epoch, "manifest"))
+        rows = [] if df is None else [tuple(r) for r in df.select("version", "batch_id", "snapshot").collect()]
+        return Manifest(epoch, rows)
 
     def current(self, spark: SparkSession, epoch: int | None = None) -> Snapshot | None:
         """The newest complete snapshot of an epoch (default: the current one)."""
-        epoch = self.epoch(spark) if epoch is None else epoch
-        manifest = self._manifest(spark, epoch)
-        if manifest is None:
-            return None
-        row = manifest.orderBy(F.col("version").desc()).select("version", "snapshot").first()
-        return Snapshot(int(row[0]), row[1]) if row else None
+        return self.manifest(spark, epoch).latest()
 
-    def _recorded(self, spark: SparkSession, epoch: int, batch_id: int) -> bool:
-        manifest = self._manifest(spark, epoch)
-        return manifest is not None and manifest.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def _record(self, spark: SparkSession, epoch: int, version: int, batch_id: int | None, path: str) -> None:
+    def _record(self, spark: SparkSession, manifest: "Manifest", version: int, batch_id: int | None, path: str) -> None:
         spark.createDataFrame([(version, batch_id, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append"
-        ).parquet(self._epoch_path(epoch, "manifest"))
+        ).parquet(self._epoch_path(manifest.epoch, "manifest"))
+        manifest.rows.append((version, batch_id, path))
 
     def _point_view(self, spark: SparkSession, snapshot: str) -> None:
         comment = self.comment.replace("'", "")
@@ -123,21 +119,21 @@ class GoldTarget:
             f"AS SELECT * FROM parquet.`{snapshot}`"
         )
 
-    def declare(self, spark: SparkSession, schema: StructType) -> int:
+    def declare(self, spark: SparkSession, schema: StructType) -> "Manifest":
         """Register the view; before any data it shows an empty table.
 
         Safe to call in every run and in a new process: it re-points the
         view at the newest snapshot of the current epoch.
         """
-        epoch = self.epoch(spark)
-        latest = self.current(spark, epoch)
+        manifest = self.manifest(spark)
+        latest = manifest.latest()
         if latest is None:
-            empty = self._epoch_path(epoch, "snapshots", "v0")
+            empty = self._epoch_path(manifest.epoch, "snapshots", "v0")
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(empty)
-            self._record(spark, epoch, 0, None, empty)
+            self._record(spark, manifest, 0, None, empty)
             latest = Snapshot(0, empty)
         self._point_view(spark, latest.path)
-        return epoch
+        return manifest
 
     def merge(
         self,
@@ -146,30 +142,49 @@ class GoldTarget:
         sequence: str,
         tie_breakers: Sequence[str] = (),
         batch_id: int | None = None,
-        epoch: int | None = None,
+        manifest: "Manifest | None" = None,
     ) -> Snapshot | None:
         """Fold a frame of changes into a new snapshot and point the view at it.
 
         With a ``batch_id`` already recorded this is a replay and nothing
         happens. Without one (an ad-hoc merge) a new version is always made.
+        ``manifest`` is the in-memory manifest of the single writer; it is
+        read from storage when not given.
         """
         spark = changes.sparkSession
-        epoch = self.epoch(spark) if epoch is None else epoch
-        if batch_id is not None and self._recorded(spark, epoch, batch_id):
+        manifest = manifest if manifest is not None else self.manifest(spark)
+        if batch_id is not None and manifest.has_batch(batch_id):
             return None
-        base = self.current(spark, epoch)
+        base = manifest.latest()
         rows = changes
         if base is not None:
             rows = spark.read.parquet(base.path).unionByName(changes)
         merged = latest_by_key(rows, keys, sequence, tie_breakers)
         version = (base.version if base else 0) + 1
-        path = self._epoch_path(epoch, "snapshots", f"v{version}")
+        path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}")
         merged.write.mode("overwrite").parquet(path)
-        self._record(spark, epoch, version, batch_id, path)
+        self._record(spark, manifest, version, batch_id, path)
         self._point_view(spark, path)
         return Snapshot(version, path)
 
 
+@dataclass
+class Manifest:
+    """Snapshots of one epoch: (version, batch id or None, folder) rows."""
+
+    epoch: int
+    rows: list[tuple[int, int | None, str]]
+
+    def latest(self) -> Snapshot | None:
+        if not self.rows:
+            return None
+        version, _, path = max(self.rows, key=lambda r: r[0])
+        return Snapshot(int(version), path)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return any(b == batch_id for _, b, _ in self.rows)
+
+
 def upsert_stream(
     spark: SparkSession,
     source: DataFrame,
@@ -180,14 +195,14 @@ def upsert_stream(
     name: str | None = None,
 ) -> None:
     """Merge everything new in a streaming ``source`` into ``target``."""
-    epoch = target.declare(spark, source.schema)
+    manifest = target.declare(spark, source.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, keys, sequence, tie_breakers, batch_id=batch_id, epoch=epoch)
+        target.merge(batch, keys, sequence, tie_breakers, batch_id=batch_id, manifest=manifest)
 
     writer = (
         source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", target.checkpoint(epoch))
+        .option("checkpointLocation", target.checkpoint(manifest.epoch))
         .trigger(availableNow=True)
     )
     if name:
