@@ -94,3 +94,28 @@ def test_plan_collapses_keys_before_the_shuffle(spark):
     assert plan.count("Exchange") == 1
     assert "Partial" in plan or "partial" in plan
     assert "Python" not in plan
+
+
+def test_merge_latest_equals_reducing_everything(spark):
+    from tierline.operators.upsert import merge_latest
+
+    rng = random.Random(3)
+    for _ in range(3):
+        rows = FEED[:]
+        rng.shuffle(rows)
+        cut = rng.randrange(1, len(rows))
+        state = latest_by_key(_frame(spark, rows[:cut]), ["id"], "timestamp")
+        merged = merge_latest(state, _frame(spark, rows[cut:]), ["id"], "timestamp")
+        assert merged.count() == 9
+        assert _as_dict(merged) == EXPECTED
+        assert _as_dict(merge_latest(merged, _frame(spark, FEED), ["id"], "timestamp")) == EXPECTED
+
+
+def test_merge_latest_composite_keys(spark):
+    from tierline.operators.upsert import merge_latest
+
+    schema = "u bigint, k string, e bigint, ts timestamp"
+    old = spark.createDataFrame([(1, None, 1, T2), (1, "x", 2, T1), (None, "y", 3, T1)], schema)
+    new = spark.createDataFrame([(1, None, 4, T1), (1, "x", 5, T2), (None, "y", 6, T3), (2, "z", 7, T1)], schema)
+    out = sorted((r["u"] or 0, r["k"] or "", r["e"]) for r in merge_latest(old, new, ["u", "k"], "ts").collect())
+    assert out == [(0, "y", 6), (1, "", 1), (1, "x", 5), (2, "z", 7)]

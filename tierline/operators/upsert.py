@@ -26,6 +26,7 @@ gives the same result as reducing all rows at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,4 +103,56 @@ def latest_by_key(
         .agg(F.max(F.struct(*rank, *payload)).alias(_ROW))
     )
     row = F.col(_ROW)
-    return best.select(*[row.getField(f"__c{i}").alias(c) for i, c in enumerate(df.columns)])
+    # Key columns come from the grouping, so the result keeps the aggregate's
+    # hash partitioning on the keys and a following join on them needs no
+    # further shuffle.
+    return best.select(*[
+        _quoted(c) if c in keys else row.getField(f"__c{i}").alias(c) for i, c in enumerate(df.columns)
+    ])
+
+
+def _ranked(df: DataFrame, keys: Sequence[str], sequence: str, tie_breakers, audit_columns) -> DataFrame:
+    """Keys plus one struct holding the rank terms, then the whole row."""
+    terms = rank_columns(df, keys, sequence, tie_breakers, audit_columns)
+    rank = [t.alias(f"__r{i}") for i, t in enumerate(terms)]
+    payload = [_quoted(c).alias(f"__c{i}") for i, c in enumerate(df.columns)]
+    return df.select(*[_quoted(k) for k in keys], F.struct(*rank, *payload).alias(_ROW))
+
+
+def merge_latest(
+    current: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    tie_breakers: Sequence[str] = (),
+    audit_columns: Sequence[str] = AUDIT_COLUMNS,
+) -> DataFrame:
+    """Fold a batch of changes into a state holding one row per key.
+
+    Gives the same rows as ``latest_by_key(current.union(changes))``, but
+    only the changes are shuffled: they are first reduced to one row per key
+    (hot keys collapse on the map side), then full-outer-joined by key with
+    the state, and each key keeps the greater of its two rows. When the
+    state is a table bucketed by the keys, its side of the join is read in
+    place with no exchange. Rows with a null in any key part cannot meet in
+    an equi-join, so they are reduced on their own and added back.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("at least one key column is required")
+    columns = current.columns
+    changes = changes.select(*[_quoted(c) for c in columns])
+    reduced = latest_by_key(changes, keys, sequence, tie_breakers, audit_columns)
+    any_null = reduce(lambda a, b: a | b, [_quoted(k).isNull() for k in keys])
+
+    old = _ranked(current.where(~any_null), keys, sequence, tie_breakers, audit_columns).alias("o")
+    new = _ranked(reduced.where(~any_null), keys, sequence, tie_breakers, audit_columns).alias("n")
+    on = [F.col(f"o.`{k}`") == F.col(f"n.`{k}`") for k in keys]
+    best = old.join(new, on, "full_outer").select(F.greatest(F.col(f"o.{_ROW}"), F.col(f"n.{_ROW}")).alias(_ROW))
+    row = F.col(_ROW)
+    matched = best.select(*[row.getField(f"__c{i}").alias(c) for i, c in enumerate(columns)])
+
+    null_keys = latest_by_key(
+        current.where(any_null).unionByName(reduced.where(any_null)), keys, sequence, tie_breakers, audit_columns
+    )
+    return matched.unionByName(null_keys)

@@ -4,10 +4,12 @@ Open-source Spark has no ``MERGE`` for Parquet tables and a streaming frame
 rejects the ranking needed for "latest row per key", so each micro-batch is
 merged in ``foreachBatch``:
 
-1. the batch is unioned with the newest complete snapshot of gold;
-2. ``latest_by_key`` reduces the union and the result is written as a new
-   snapshot folder (a new version), then recorded in an append-only
-   manifest together with the micro-batch id;
+1. the batch is reduced to one row per key and merged into the newest
+   complete snapshot of gold with ``merge_latest``;
+2. the result is written as a new snapshot (a new version): a Parquet
+   table bucketed and sorted by the keys, so the next merge reads it in
+   place and shuffles only the next batch. It is recorded in an
+   append-only manifest together with the micro-batch id;
 3. the gold view is pointed at the new snapshot.
 
 A replayed micro-batch (for instance after a crash between the snapshot
@@ -21,8 +23,8 @@ rule applied once to all rows, whatever the batching, order or replays.
 Storage under the gold path::
 
     epochs/                 append-only log of rebuilds (epoch numbers)
-    e<epoch>/manifest/      version, batch id, snapshot folder; append-only
-    e<epoch>/snapshots/v<version>/   one complete Parquet table each
+    e<epoch>/manifest/      version, batch id, folder, buckets, schema; append-only
+    e<epoch>/snapshots/v<version>/   one complete bucketed Parquet table each
 
 A rebuild starts a new epoch with a fresh checkpoint, so the new stream
 re-reads every silver row exactly once; older epochs stay untouched.
@@ -30,6 +32,7 @@ re-reads every silver row exactly once; older epochs stay untouched.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,11 +41,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from tierline.operators.upsert import latest_by_key
+from tierline.operators.upsert import merge_latest
 from tierline.plans.layout import join_path
 from tierline.streaming.layers import run_to_end
 
-_MANIFEST_SCHEMA = "version bigint, batch_id bigint, snapshot string"
+_MANIFEST_SCHEMA = "version bigint, batch_id bigint, snapshot string, buckets int, schema string"
 _EPOCH_SCHEMA = "epoch bigint"
 
 
@@ -61,6 +64,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class Snapshot:
     version: int
     path: str
+    buckets: int
+    schema: str
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,7 @@ class GoldTarget:
     path: str
     checkpoint_root: str
     comment: str = "gold table"
+    buckets: int | None = None
 
     # -- epochs ---------------------------------------------------------
     def epoch(self, spark: SparkSession) -> int:
@@ -99,40 +105,76 @@ class GoldTarget:
         """The epoch's manifest: one short row per snapshot, read once."""
         epoch = self.epoch(spark) if epoch is None else epoch
         df = _read_or_none(spark, self._epoch_path(epoch, "manifest"))
-        rows = [] if df is None else [tuple(r) for r in df.select("version", "batch_id", "snapshot").collect()]
+        cols = ("version", "batch_id", "snapshot", "buckets", "schema")
+        rows = [] if df is None else [tuple(r) for r in df.select(*cols).collect()]
         return Manifest(epoch, rows)
 
     def current(self, spark: SparkSession, epoch: int | None = None) -> Snapshot | None:
         """The newest complete snapshot of an epoch (default: the current one)."""
         return self.manifest(spark, epoch).latest()
 
-    def _record(self, spark: SparkSession, manifest: "Manifest", version: int, batch_id: int | None, path: str) -> None:
-        spark.createDataFrame([(version, batch_id, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._epoch_path(manifest.epoch, "manifest"))
-        manifest.rows.append((version, batch_id, path))
-
-    def _point_view(self, spark: SparkSession, snapshot: str) -> None:
-        comment = self.comment.replace("'", "")
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' "
-            f"AS SELECT * FROM parquet.`{snapshot}`"
+    def _table(self, epoch: int, version: int) -> str:
+        return f"{self.name}__e{epoch}v{version}"
+
+    def _register(self, spark: SparkSession, epoch: int, snap: Snapshot, keys: Sequence[str]) -> str:
+        """Catalog entry of a snapshot, re-created from the manifest if missing."""
+        table = self._table(epoch, snap.version)
+        if not spark.catalog.tableExists(table):
+            schema = StructType.fromJson(json.loads(snap.schema))
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            cols = ", ".join(f"`{k}`" for k in keys)
+            location = snap.path.replace("'", "\\'")
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
+                f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {snap.buckets} BUCKETS LOCATION '{location}'"
+            )
+        return table
+
+    def _write(
+        self, spark: SparkSession, df: DataFrame, manifest: "Manifest", version: int,
+        batch_id: int | None, keys: Sequence[str], buckets: int,
+    ) -> Snapshot:
+        table = self._table(manifest.epoch, version)
+        path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files are overwritten below
+        (
+            df.write.mode("overwrite").format("parquet").option("path", path)
+            .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
         )
-
-    def declare(self, spark: SparkSession, schema: StructType) -> "Manifest":
+        snap = Snapshot(version, path, buckets, df.schema.json())
+        spark.createDataFrame(
+            [(version, batch_id, path, buckets, snap.schema)], _MANIFEST_SCHEMA
+        ).coalesce(1).write.mode("append").parquet(self._epoch_path(manifest.epoch, "manifest"))
+        manifest.rows.append((version, batch_id, path, buckets, snap.schema))
+        return snap
+
+    def _point_view(self, spark: SparkSession, epoch: int, snap: Snapshot, keys: Sequence[str]) -> None:
+        table = self._register(spark, epoch, snap, keys)
+        comment = self.comment.replace("'", "")
+        spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS SELECT * FROM {table}")
+        # Keep the previous version registered for readers still planning
+        # against it; drop the catalog entry (not the files) of older ones.
+        older = self._table(epoch, snap.version - 2)
+        if snap.version >= 2 and spark.catalog.tableExists(older):
+            spark.sql(f"DROP TABLE {older}")
+
+    def _bucket_count(self, spark: SparkSession) -> int:
+        if self.buckets:
+            return int(self.buckets)
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def declare(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> "Manifest":
         """Register the view; before any data it shows an empty table.
 
-        Safe to call in every run and in a new process: it re-points the
-        view at the newest snapshot of the current epoch.
+        Safe to call in every run and in a new process: it re-registers the
+        newest snapshot of the current epoch and points the view at it.
         """
         manifest = self.manifest(spark)
         latest = manifest.latest()
         if latest is None:
-            empty = self._epoch_path(manifest.epoch, "snapshots", "v0")
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(empty)
-            self._record(spark, manifest, 0, None, empty)
-            latest = Snapshot(0, empty)
-        self._point_view(spark, latest.path)
+            empty = spark.createDataFrame([], schema)
+            latest = self._write(spark, empty, manifest, 0, None, keys, self._bucket_count(spark))
+        self._point_view(spark, manifest.epoch, latest, keys)
         return manifest
 
     def merge(
@@ -156,33 +198,31 @@ class GoldTarget:
         if batch_id is not None and manifest.has_batch(batch_id):
             return None
         base = manifest.latest()
-        rows = changes
-        if base is not None:
-            rows = spark.read.parquet(base.path).unionByName(changes)
-        merged = latest_by_key(rows, keys, sequence, tie_breakers)
-        version = (base.version if base else 0) + 1
-        path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}")
-        merged.write.mode("overwrite").parquet(path)
-        self._record(spark, manifest, version, batch_id, path)
-        self._point_view(spark, path)
-        return Snapshot(version, path)
+        if base is None:
+            manifest = self.declare(spark, changes.schema, keys)
+            base = manifest.latest()
+        current = spark.read.table(self._register(spark, manifest.epoch, base, keys))
+        merged = merge_latest(current, changes, keys, sequence, tie_breakers)
+        snap = self._write(spark, merged, manifest, base.version + 1, batch_id, keys, base.buckets)
+        self._point_view(spark, manifest.epoch, snap, keys)
+        return snap
 
 
 @dataclass
 class Manifest:
-    """Snapshots of one epoch: (version, batch id or None, folder) rows."""
+    """Snapshots of one epoch: (version, batch id or None, folder, buckets, schema) rows."""
 
     epoch: int
-    rows: list[tuple[int, int | None, str]]
+    rows: list[tuple]
 
     def latest(self) -> Snapshot | None:
         if not self.rows:
             return None
-        version, _, path = max(self.rows, key=lambda r: r[0])
-        return Snapshot(int(version), path)
+        version, _, path, buckets, schema = max(self.rows, key=lambda r: r[0])
+        return Snapshot(int(version), path, int(buckets), schema)
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(b == batch_id for _, b, _ in self.rows)
+        return any(r[1] == batch_id for r in self.rows)
 
 
 def upsert_stream(
@@ -195,7 +235,7 @@ def upsert_stream(
     name: str | None = None,
 ) -> None:
     """Merge everything new in a streaming ``source`` into ``target``."""
-    manifest = target.declare(spark, source.schema)
+    manifest = target.declare(spark, source.schema, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target.merge(batch, keys, sequence, tie_breakers, batch_id=batch_id, manifest=manifest)
