@@ -22,6 +22,7 @@ from its checkpoints.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,7 +177,6 @@ def rebuild_gold(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFra
 
 def refresh_feed(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
     """Bronze, silver and gold for one feed, in order; returns gold."""
-    layout.create_schemas(spark)
     ingest_bronze(spark, layout, spec)
     cleanse_silver(spark, layout, spec)
     return merge_gold(spark, layout, spec)
@@ -214,13 +214,31 @@ def summarize_gold(
     return spark.read.table(table)
 
 
-def refresh_all(spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec]) -> DataFrame:
-    """Run every feed's layers, then the gold summary; returns the summary."""
+def refresh_all(
+    spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec], parallel_feeds: int = 4
+) -> DataFrame:
+    """Run every feed's layers, then the gold summary; returns the summary.
+
+    Feeds are independent, so up to ``parallel_feeds`` of them run at once,
+    each on its own thread (Spark schedules their jobs side by side); the
+    layers of one feed always run in order. Any failure is raised after the
+    other feeds finish, and the summary is only written when all succeed.
+    """
     for spec in specs:
         check_digest_bits(spec.hash_bits)
+    if len({s.feed for s in specs}) != len(specs):
+        raise ValueError("each feed may appear only once")
     layout.create_schemas(spark)
-    for spec in specs:
-        refresh_feed(spark, layout, spec)
+    workers = max(1, min(parallel_feeds, len(specs)))
+    if workers == 1:
+        for spec in specs:
+            refresh_feed(spark, layout, spec)
+    else:
+        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="feed") as pool:
+            futures = [pool.submit(refresh_feed, spark, layout, spec) for spec in specs]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
     return summarize_gold(spark, layout, specs)
 
 
