@@ -26,13 +26,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import check_digest_bits
+from tierline.operators.changes import CHANGE_COLUMNS, key_changes
 from tierline.operators.summary import SUMMARY_SCHEMA, table_stats
 from tierline.plans.layout import Layout
 from tierline.sources.files import infer_schema, load_schema, read_files, save_schema
-from tierline.streaming.gold import GoldTarget, upsert_stream
+from tierline.streaming.gold import GoldTarget, Snapshot, upsert_stream
 from tierline.streaming.layers import bronze_frame, silver_frame, write_stream_table
 
 SUMMARY_TABLE = "summary_statistics_gold"
@@ -175,6 +177,29 @@ def rebuild_gold(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFra
     return merge_gold(spark, layout, spec)
 
 
+def gold_changes(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
+    """Keys inserted, updated, unchanged and removed by the newest gold version.
+
+    Compares the newest snapshot with the one before it (an empty table
+    before the first merge), ignoring the audit columns. Both are bucketed
+    by the keys, so the comparison joins them without a shuffle.
+    """
+    target = gold_target(layout, spec)
+    manifest = target.manifest(spark)
+    snaps = sorted(manifest.rows, key=lambda r: r[0])
+    if not snaps:
+        raise ValueError(f"gold table of feed {spec.feed!r} has no snapshot yet")
+    latest = manifest.latest()
+    after = target.read(spark, latest, spec.keys, manifest.epoch)
+    if len(snaps) > 1:
+        version, _, path, buckets, schema = snaps[-2]
+        before = target.read(spark, Snapshot(int(version), path, int(buckets), schema), spec.keys, manifest.epoch)
+    else:
+        before = spark.createDataFrame([], after.schema)
+    counts = key_changes(before, after, spec.keys)
+    return counts.select(F.lit(spec.feed).alias("feed"), *CHANGE_COLUMNS)
+
+
 def refresh_feed(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
     """Bronze, silver and gold for one feed, in order; returns gold."""
     ingest_bronze(spark, layout, spec)

@@ -130,6 +130,11 @@ class GoldTarget:
             )
         return table
 
+    def read(self, spark: SparkSession, snap: Snapshot, keys: Sequence[str], epoch: int | None = None) -> DataFrame:
+        """One snapshot as a bucketed table (registered again if needed)."""
+        epoch = self.epoch(spark) if epoch is None else epoch
+        return spark.read.table(self._register(spark, epoch, snap, keys))
+
     def _write(
         self, spark: SparkSession, df: DataFrame, manifest: "Manifest", version: int,
         batch_id: int | None, keys: Sequence[str], buckets: int,
