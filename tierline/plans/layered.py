@@ -48,7 +48,15 @@ class FeedSpec:
 
     ``keys`` and ``sequence`` name silver (lower-case) columns. ``schema``
     is the landing schema to use when none was saved yet; without it the
-    schema is inferred from the landed files at the first run.
+    schema is inferred from the landed files at the first run (one extra
+    pass over the backlog, so large backlogs should pass a schema).
+    ``read_options`` override the reader's options, for instance
+    ``{"multiLine": "false"}`` for feeds without quoted line breaks, which
+    lets Spark split large files across tasks. ``max_files_per_trigger``
+    bounds a micro-batch when a large backlog is ingested. ``gold_buckets``
+    fixes the bucket count of gold snapshots at their first write (default:
+    ``spark.sql.shuffle.partitions``); size it so a bucket holds a few
+    hundred MB.
     """
 
     feed: str
@@ -63,6 +71,8 @@ class FeedSpec:
     header: bool = True
     schema: StructType | None = field(default=None, compare=False)
     max_files_per_trigger: int | None = None
+    read_options: dict[str, str] = field(default_factory=dict, compare=False, hash=False)
+    gold_buckets: int | None = None
 
     @property
     def bronze(self) -> str:
@@ -96,7 +106,7 @@ def batch_load(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame
     the previous contents. The copy is a scan and a write, with no shuffle.
     """
     layout.create_schemas(spark, layout.bronze_schema)
-    raw = read_files(spark, spec.source_path, spec.fmt, spec.header)
+    raw = read_files(spark, spec.source_path, spec.fmt, spec.header, options=spec.read_options)
     table = layout.table(layout.bronze_schema, spec.simple)
     write_table(raw, table, layout.table_path(layout.bronze_schema, spec.simple))
     spark.catalog.refreshTable(table)
@@ -112,7 +122,7 @@ def landing_schema(spark: SparkSession, layout: Layout, spec: FeedSpec, save: bo
     saved = load_schema(spark, path)
     if saved is not None:
         return saved
-    schema = spec.schema or infer_schema(spark, spec.source_path, spec.fmt, spec.header)
+    schema = spec.schema or infer_schema(spark, spec.source_path, spec.fmt, spec.header, spec.read_options)
     if save:
         save_schema(spark, schema, path)
     return schema
@@ -123,7 +133,7 @@ def ingest_bronze(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFr
     layout.create_schemas(spark, layout.bronze_schema)
     schema = landing_schema(spark, layout, spec)
     stream = bronze_frame(
-        spark, spec.source_path, schema, spec.fmt, spec.header,
+        spark, spec.source_path, schema, spec.fmt, spec.header, spec.read_options,
         max_files_per_trigger=spec.max_files_per_trigger,
     )
     table = layout.table(layout.bronze_schema, spec.bronze)
@@ -154,6 +164,7 @@ def gold_target(layout: Layout, spec: FeedSpec) -> GoldTarget:
         name=layout.table(layout.gold_schema, spec.gold),
         path=layout.table_path(layout.gold_schema, spec.gold),
         checkpoint_root=layout.checkpoint(layout.gold_schema, spec.gold),
+        buckets=spec.gold_buckets,
     )
 
 
