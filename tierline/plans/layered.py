@@ -113,6 +113,11 @@ def batch_load(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame
     return spark.read.table(table)
 
 
+def load_tables(spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec]) -> list[DataFrame]:
+    """``batch_load`` for each feed of a list, in order."""
+    return [batch_load(spark, layout, spec) for spec in specs]
+
+
 # -- streaming layers ------------------------------------------------------
 
 
@@ -222,7 +227,11 @@ def refresh_feed(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFra
 
 
 def summarize_gold(
-    spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec], id_column: str | None = "id"
+    spark: SparkSession,
+    layout: Layout,
+    specs: Sequence[FeedSpec],
+    id_column: str | None = "id",
+    table_name: str = SUMMARY_TABLE,
 ) -> DataFrame:
     """Materialize ``summary_statistics_gold``: one row per gold table.
 
@@ -243,9 +252,9 @@ def summarize_gold(
     summary = spark.createDataFrame([], SUMMARY_SCHEMA)
     for f in frames:
         summary = summary.union(f)
-    table = layout.table(layout.gold_schema, SUMMARY_TABLE)
+    table = layout.table(layout.gold_schema, table_name)
     # Materialize into one small file: the summary has one row per table.
-    write_table(summary.coalesce(1), table, layout.table_path(layout.gold_schema, SUMMARY_TABLE))
+    write_table(summary.coalesce(1), table, layout.table_path(layout.gold_schema, table_name))
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
