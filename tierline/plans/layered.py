@@ -231,9 +231,9 @@ def summarize_gold(
     layout: Layout,
     specs: Sequence[FeedSpec],
     id_column: str | None = "id",
-    table_name: str = SUMMARY_TABLE,
+    summary_table: str = SUMMARY_TABLE,
 ) -> DataFrame:
-    """Materialize ``summary_statistics_gold``: one row per gold table.
+    """Materialize ``summary_table`` in the gold schema: one row per gold table.
 
     ``table_name`` is the qualified name ``<catalog>.<gold schema>.<feed>_clean``.
     ``unique_ids`` counts non-null values of ``id_column``, or of each
@@ -252,9 +252,9 @@ def summarize_gold(
     summary = spark.createDataFrame([], SUMMARY_SCHEMA)
     for f in frames:
         summary = summary.union(f)
-    table = layout.table(layout.gold_schema, table_name)
+    table = layout.table(layout.gold_schema, summary_table)
     # Materialize into one small file: the summary has one row per table.
-    write_table(summary.coalesce(1), table, layout.table_path(layout.gold_schema, table_name))
+    write_table(summary.coalesce(1), table, layout.table_path(layout.gold_schema, summary_table))
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
