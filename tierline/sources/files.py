@@ -146,9 +146,12 @@ def load_schema(spark: SparkSession, schema_path: str) -> StructType | None:
 
 
 def save_schema(spark: SparkSession, schema: StructType, schema_path: str) -> None:
-    """Store a schema as one line of JSON text in a folder of its own."""
+    """Store a schema as one line of JSON text in a folder of its own.
+
+    The folder is written once; an existing one is an error, never replaced.
+    """
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(schema_path)
 
 

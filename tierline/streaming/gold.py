@@ -24,7 +24,7 @@ Storage under the gold path::
 
     epochs/                 append-only log of rebuilds (epoch numbers)
     e<epoch>/manifest/      version, batch id, folder, buckets, schema; append-only
-    e<epoch>/snapshots/v<version>/   one complete bucketed Parquet table each
+    e<epoch>/snapshots/v<version>-<attempt>/   one complete bucketed Parquet table each
 
 A rebuild starts a new epoch with a fresh checkpoint, so the new stream
 re-reads every silver row exactly once; older epochs stay untouched.
@@ -33,6 +33,7 @@ re-reads every silver row exactly once; older epochs stay untouched.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -140,10 +141,12 @@ class GoldTarget:
         batch_id: int | None, keys: Sequence[str], buckets: int,
     ) -> Snapshot:
         table = self._table(manifest.epoch, version)
-        path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files are overwritten below
+        # Every attempt writes a folder of its own, so a folder is written
+        # once and never replaced; the manifest names the one that counts.
+        path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}-{uuid.uuid4().hex[:12]}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # a catalog entry of an external table; no files go
         (
-            df.write.mode("overwrite").format("parquet").option("path", path)
+            df.write.mode("errorifexists").format("parquet").option("path", path)
             .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
         )
         snap = Snapshot(version, path, buckets, df.schema.json())
