@@ -158,8 +158,13 @@ class GoldTarget:
 
     def _point_view(self, spark: SparkSession, epoch: int, snap: Snapshot, keys: Sequence[str]) -> None:
         table = self._register(spark, epoch, snap, keys)
-        comment = self.comment.replace("'", "")
-        spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{comment}' AS SELECT * FROM {table}")
+        if spark.catalog.tableExists(self.name):
+            # One catalog update; CREATE OR REPLACE would drop the view first
+            # and let a concurrent reader find no table at all.
+            spark.sql(f"ALTER VIEW {self.name} AS SELECT * FROM {table}")
+        else:
+            comment = self.comment.replace("'", "")
+            spark.sql(f"CREATE VIEW {self.name} COMMENT '{comment}' AS SELECT * FROM {table}")
         # Keep the previous version registered for readers still planning
         # against it; drop the catalog entry (not the files) of older ones.
         older = self._table(epoch, snap.version - 2)
