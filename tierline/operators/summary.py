@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "table_rows bigint, unique_ids bigint, table_name string"
 
-# Relative standard deviation of the HyperLogLog++ sketch behind
-# approximate distinct counts. At 0.01 the sketch is about 16k registers
-# (a few KB per partial aggregate) and a 5% error is five standard
-# deviations away.
-APPROX_RSD = 0.01
+# Log2 of the register count of the HLL sketch behind approximate distinct
+# counts: 2^14 registers give a relative standard error of about 0.8%, so a
+# 5% error is six standard errors away. The sketch is one binary buffer of
+# at most 16 KB per partial aggregate.
+HLL_LG_K = 14
 
 
 def _quoted(name: str):
@@ -78,14 +78,18 @@ def counts_with_distinct(df: DataFrame, table_name: str, id_column: str = "id")
 
 
 def approx_distinct_ids(
-    df: DataFrame, table_name: str, id_column: str = "id", rsd: float = APPROX_RSD
+    df: DataFrame, table_name: str, id_column: str = "id", lg_k: int = HLL_LG_K
 ) -> DataFrame:
     """Exact row count next to a sketch estimate of distinct non-null ids.
 
-    The sketch is merged across tasks without any shuffle by id, so the cost
-    is one scan whatever the number or skew of ids.
+    Each task builds an HLL sketch of its ids; the sketches are merged in
+    one final step without any shuffle by id, so the cost is one scan
+    whatever the number or skew of ids. The sketch aggregate keeps a single
+    binary buffer, so the scan stays in generated code (the older
+    ``approx_count_distinct`` at this precision has too many buffer fields
+    for code generation).
     """
     return df.agg(
         F.count(F.lit(1)).alias("table_rows"),
-        F.approx_count_distinct(_quoted(id_column), rsd).alias("approx_distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_quoted(id_column), lg_k)).alias("approx_distinct_ids"),
     ).select(F.lit(table_name).alias("table_name"), "table_rows", "approx_distinct_ids")
