@@ -26,18 +26,19 @@ def join_path(root: str, *parts: str) -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate data: the cluster's checkpoint folder.
+    """Shared folder for intermediate data named by the cluster's settings.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder;
-    it must name storage every executor can reach, never a machine-local
-    temporary folder.
+    The checkpoint folder (``spark.checkpoint.dir`` or the context's) comes
+    first, then a folder inside the SQL warehouse. Both name storage every
+    executor can reach on a cluster; nothing machine-local is invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return join_path(warehouse, "_scratch")
+    raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
