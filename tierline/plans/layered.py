@@ -54,9 +54,8 @@ class FeedSpec:
     ``{"multiLine": "false"}`` for feeds without quoted line breaks, which
     lets Spark split large files across tasks. ``max_files_per_trigger``
     bounds a micro-batch when a large backlog is ingested. ``gold_buckets``
-    fixes the bucket count of gold snapshots at their first write (default:
-    ``spark.sql.shuffle.partitions``); size it so a bucket holds a few
-    hundred MB.
+    fixes the bucket count of gold snapshots at their first write; by
+    default it is one bucket per 256 MB of silver at that moment.
     """
 
     feed: str
@@ -170,6 +169,7 @@ def gold_target(layout: Layout, spec: FeedSpec) -> GoldTarget:
         path=layout.table_path(layout.gold_schema, spec.gold),
         checkpoint_root=layout.checkpoint(layout.gold_schema, spec.gold),
         buckets=spec.gold_buckets,
+        sized_by=layout.table(layout.silver_schema, spec.silver),
     )
 
 
