@@ -140,12 +140,19 @@ class GoldTarget:
         """The newest complete snapshot of an epoch (default: the current one)."""
         return self.manifest(spark, epoch).latest()
 
-    def _table(self, epoch: int, version: int) -> str:
-        return f"{self.name}__e{epoch}v{version}"
+    def _table(self, epoch: int, path: str) -> str:
+        """Catalog name of a snapshot, unique per write attempt.
+
+        Taken from the write-once folder name, so a name is never reused for
+        other files and no relation cached under an old name can resolve to
+        the wrong data.
+        """
+        folder = path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+        return f"{self.name}__e{epoch}{folder}"
 
     def _register(self, spark: SparkSession, epoch: int, snap: Snapshot, keys: Sequence[str]) -> str:
         """Catalog entry of a snapshot, re-created from the manifest if missing."""
-        table = self._table(epoch, snap.version)
+        table = self._table(epoch, snap.path)
         if not spark.catalog.tableExists(table):
             schema = StructType.fromJson(json.loads(snap.schema))
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -166,11 +173,11 @@ class GoldTarget:
         self, spark: SparkSession, df: DataFrame, manifest: "Manifest", version: int,
         batch_id: int | None, keys: Sequence[str], buckets: int,
     ) -> Snapshot:
-        table = self._table(manifest.epoch, version)
-        # Every attempt writes a folder of its own, so a folder is written
-        # once and never replaced; the manifest names the one that counts.
+        # Every attempt writes a folder (and catalog name) of its own, so a
+        # folder is written once and never replaced; the manifest names the
+        # one that counts.
         path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}-{uuid.uuid4().hex[:12]}")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")  # a catalog entry of an external table; no files go
+        table = self._table(manifest.epoch, path)
         (
             df.write.mode("errorifexists").format("parquet").option("path", path)
             .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
@@ -182,7 +189,10 @@ class GoldTarget:
         manifest.rows.append((version, batch_id, path, buckets, snap.schema))
         return snap
 
-    def _point_view(self, spark: SparkSession, epoch: int, snap: Snapshot, keys: Sequence[str]) -> None:
+    def _point_view(
+        self, spark: SparkSession, manifest: "Manifest", snap: Snapshot, keys: Sequence[str]
+    ) -> None:
+        epoch = manifest.epoch
         table = self._register(spark, epoch, snap, keys)
         if spark.catalog.tableExists(self.name):
             # One catalog update; CREATE OR REPLACE would drop the view first
@@ -193,9 +203,10 @@ class GoldTarget:
             spark.sql(f"CREATE VIEW {self.name} COMMENT '{comment}' AS SELECT * FROM {table}")
         # Keep the previous version registered for readers still planning
         # against it; drop the catalog entry (not the files) of older ones.
-        older = self._table(epoch, snap.version - 2)
-        if snap.version >= 2 and spark.catalog.tableExists(older):
-            spark.sql(f"DROP TABLE {older}")
+        for version, _, path, _, _ in manifest.rows:
+            older = self._table(epoch, path)
+            if version <= snap.version - 2 and spark.catalog.tableExists(older):
+                spark.sql(f"DROP TABLE {older}")
 
     def _bucket_count(self, spark: SparkSession) -> int:
         if self.buckets:
@@ -216,7 +227,7 @@ class GoldTarget:
         if latest is None:
             empty = spark.createDataFrame([], schema)
             latest = self._write(spark, empty, manifest, 0, None, keys, self._bucket_count(spark))
-        self._point_view(spark, manifest.epoch, latest, keys)
+        self._point_view(spark, manifest, latest, keys)
         return manifest
 
     def merge(
@@ -246,7 +257,7 @@ class GoldTarget:
         current = spark.read.table(self._register(spark, manifest.epoch, base, keys))
         merged = merge_latest(current, changes, keys, sequence, tie_breakers)
         snap = self._write(spark, merged, manifest, base.version + 1, batch_id, keys, base.buckets)
-        self._point_view(spark, manifest.epoch, snap, keys)
+        self._point_view(spark, manifest, snap, keys)
         return snap
 
 
