@@ -52,7 +52,7 @@ class WordTokenizer:
     def _piece(self, piece: str) -> list[int]:
         found = self.known.get(piece)
         if found is None:
-            plain = piece if piece.isascii() else self.to_bytes(piece)[0][0]
+            plain = piece if piece.isascii() and piece.isprintable() else self.to_bytes(piece)[0][0]
             found = self.known[piece] = [t.id for t in self.model.tokenize(plain)]
         return found
 
