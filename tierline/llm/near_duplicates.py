@@ -28,7 +28,7 @@ COMMON = 1 / 1000
 #: Groups are joined in blocks of so many documents.
 BLOCK_DOCS = 4000
 BRANCHES = 8
-PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("more", pa.bool_())])
+PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("more", pa.bool_()), ("key", pa.int64())])
 
 
 class Shingles:
@@ -206,7 +206,10 @@ def _check(pairs: DataFrame, docs: DataFrame, shingles: Shingles, percent: int)
 
 
 def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, most: int) -> DataFrame:
-    """Candidate pairs among documents that share a key and not a component."""
+    """Candidate pairs among documents that share a key and not a component.
+
+    more: the key may have further pairs, as a document got ``most`` partners.
+    """
     keys = keys.join(parts, keys.doc_id == parts.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = keys.groupBy("key").agg(F.count("*").alias("n_docs"), F.min("component").alias("x"), F.max("component").alias("y"))
     split = split.where("x < y")
@@ -226,7 +229,7 @@ def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, mo
 
         def found() -> pa.RecordBatch:
             pairs = _tree_join(rows, percent, most) if len({r[1] for r in rows}) > 1 else []
-            return pa.RecordBatch.from_pylist([dict(zip(("a", "b", "more"), p, strict=True)) for p in pairs], PAIRS)
+            return pa.RecordBatch.from_pylist([dict(zip(PAIRS.names, (*p, group[0]), strict=True)) for p in pairs], PAIRS)
 
         for batch in batches:
             for r in batch.to_pylist():
@@ -235,10 +238,11 @@ def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, mo
                         yield found()
                     group, rows = (r["key"], r["low"], r["high"]), []
                 rows.append((r["doc_id"], r["component"], r["n"], r["bitmap"], r["side"]))
-        yield found()
+        if len(rows) > 1:
+            yield found()
 
     dealt = members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return dealt.mapInArrow(join, "a long, b long, more boolean")
+    return dealt.mapInArrow(join, "a long, b long, more boolean, key long")
 
 
 def join_near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -259,22 +263,27 @@ def join_near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> D
     heads = signs.join(copies.select("digest", F.col("head").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     heads = stored(heads.dropDuplicates(["doc_id", "digest"]), "heads")
     keys = heads.select(F.explode("keys").alias("key"), "doc_id", "n")
-    shared = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.max("doc_id").alias("last"))
-    keys = stored(keys.join(shared.where("first.doc_id < last"), "key").select("key", "doc_id", "n", "first"), "keys")
+    # Copies share most of their keys; of keys with the same documents, one is enough.
+    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
+    shared = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n_docs"), members)
+    shared = shared.where("first.doc_id < last").groupBy("first", "last", "n_docs", "members").agg(F.min("key").alias("key"))
+    keys = stored(keys.join(shared.select("key", "first"), "key").select("key", "doc_id", "n", "first"), "keys")
 
     sized = f"100 * least(n, first.n) >= {percent} * greatest(n, first.n)"
     pairs = keys.where(f"pmod(key, 16) = 0 AND doc_id > first.doc_id AND {sized}").select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
     pairs = stored(pairs.distinct(), "pairs")
     tried = stored(_check(pairs, texts, shingles, percent), "tried")
-    most = 4
+    parts, most = components(tried.where("similar")), 4
+    keys = keys.select("key", "doc_id")
     while True:
-        parts = components(tried.where("similar"))
-        found = stored(_apart(keys.select("key", "doc_id"), parts, heads, percent, most), "found")
+        found = stored(_apart(keys, parts, heads, percent, most), "found")
         pairs = stored(found.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         if not pairs.isEmpty():
             tried = tried.unionAll(stored(_check(pairs, texts, shingles, percent), "tried"))
-        elif found.where("more").isEmpty():
+            parts = components(tried.where("similar"))
+        if found.where("more").isEmpty():
             break
+        keys = stored(keys.join(found.where("more").select("key").distinct(), "key", "left_semi"), "keys")
         most *= 4
     heads = copies.join(parts, copies["head"] == parts["node"], "left").select("digest", F.coalesce("component", "head").alias("component_id"))
     return signs.join(heads, "digest", "left").select(
