@@ -85,7 +85,7 @@ def signatures(docs: DataFrame, shingles: Shingles, percent: int, common: np.nda
     """A row per document: n (set size), digest of the set, keys and bitmap.
 
     keys are the first n-grams, common ones last: so many that two documents
-    with enough in common share one. The bitmap has 2 to 4 bits per n-gram.
+    with enough in common share one. The bitmap has 4 to 8 bits per n-gram.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def signatures(docs: DataFrame, shingles: Shingles, percent: int, common: np.nda
                     continue
                 often = np.isin(found, common, assume_unique=True) if len(common) else np.zeros(n, bool)
                 keys = np.concatenate([found[~often], found[often]])[: n + (-percent * n // 100) + 1]
-                bits = np.zeros(max(64, 1 << int(2 * n - 1).bit_length()), bool)
+                bits = np.zeros(max(64, 1 << int(4 * n - 1).bit_length()), bool)
                 bits[(found & np.uint64(len(bits) - 1)).astype(np.int64)] = True
                 both = mix(found), mix(found + np.uint64(1))
                 digest = b"".join(h.sum(dtype=np.uint64).tobytes() for h in both)
@@ -157,25 +157,27 @@ def _bit_rows(bitmaps: list[bytes], width: int) -> np.ndarray:
     return np.stack(rows)
 
 
-def _tree_join(rows: list[tuple], percent: int, most: int) -> list[tuple[int, int, bool]]:
-    """For each document of a group, its ``most`` likeliest partners of other components.
+def _tree_join(rows: list[tuple], percent: int, done: int, most: int) -> list[tuple[int, int, bool]]:
+    """For each document of a group, its likeliest partners that are still apart.
 
-    rows: doc_id, component, n, bitmap, side. Documents of side 0 meet all,
-    those of side 1 only side 0 when there are two sides. The last value tells
-    whether there were more partners.
+    rows: doc_id, first component, present component, n, bitmap, side. Documents
+    of side 0 meet all, those of side 1 only side 0 when there are two sides. A
+    document's partners are those of other first components, likeliest first;
+    the first ``done`` have been tried, and those up to ``most`` are next. The last
+    value tells whether later ones are apart, too.
     """
-    rows.sort(key=lambda r: (r[2], r[3]))
-    ids, parts, sizes = (np.array([r[i] for r in rows], np.int64) for i in range(3))
-    widths = np.array([len(r[3]) for r in rows])
-    sides = np.array([r[4] for r in rows])
+    rows.sort(key=lambda r: (r[3], r[4], r[0]))
+    ids, firsts, parts, sizes = (np.array([r[i] for r in rows], np.int64) for i in range(4))
+    widths = np.array([len(r[4]) for r in rows])
+    sides = np.array([r[5] for r in rows])
     found: list[tuple[np.ndarray, ...]] = []
     for width in np.unique(widths):
         # similar documents differ less than twofold in size, so in one step of width at most
         mine = np.flatnonzero((widths == width) | ((widths == 2 * width) & (percent * sizes <= 100 * sizes[widths == width].max())))
-        tree = SignatureTree(sizes[mine], _bit_rows([rows[i][3] for i in mine], int(width)))
+        tree = SignatureTree(sizes[mine], _bit_rows([rows[i][4] for i in mine], int(width)))
         for a, b, overlap in tree.pairs(percent):
             a, b = mine[a], mine[b]
-            apart = (parts[a] != parts[b]) & ((widths[a] == width) | (widths[b] == width))
+            apart = (firsts[a] != firsts[b]) & ((widths[a] == width) | (widths[b] == width))
             if sides.any():
                 apart &= sides[a] != sides[b]
             found.append((a[apart], b[apart], overlap[apart] / (sizes[a] + sizes[b] - overlap)[apart]))
@@ -183,7 +185,11 @@ def _tree_join(rows: list[tuple], percent: int, most: int) -> list[tuple[int, in
     order = np.lexsort((ids[b], ids[a], -likely, b))
     a, b = a[order], b[order]
     place = np.arange(len(b)) - np.searchsorted(b, b)
-    return [(int(x), int(y), bool(last)) for x, y, last in zip(ids[a[place < most]], ids[b[place < most]], place[place < most] == most - 1, strict=True)]
+    left = parts[a] != parts[b]
+    more = bool((left & (place >= most)).any())
+    due = left & (place >= done) & (place < most)
+    pairs = [(x, y, more) for x, y in zip(ids[a[due]].tolist(), ids[b[due]].tolist(), strict=True)]
+    return pairs or [(int(ids[0]), int(ids[0]), True)] * more
 
 
 def _check(pairs: DataFrame, docs: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
@@ -205,12 +211,12 @@ def _check(pairs: DataFrame, docs: DataFrame, shingles: Shingles, percent: int)
     return pairs.join(first, "a").join(second, "b").mapInArrow(judge, "a long, b long, similar boolean")
 
 
-def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, most: int) -> DataFrame:
+def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, done: int, most: int) -> DataFrame:
     """Candidate pairs among documents that share a key and not a component.
 
-    more: the key may have further pairs, as a document got ``most`` partners.
+    more: the key has further ones (and if it has no other pair, a document with itself).
     """
-    keys = keys.join(parts, keys.doc_id == parts.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    keys = keys.join(parts, keys.doc_id == parts.node, "left").select("key", "doc_id", "first", F.coalesce("component", "doc_id").alias("component"))
     split = keys.groupBy("key").agg(F.count("*").alias("n_docs"), F.min("component").alias("x"), F.max("component").alias("y"))
     split = split.where("x < y")
     blocks_in = F.ceil(F.col("n_docs") / BLOCK_DOCS).cast("long")
@@ -221,14 +227,14 @@ def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, mo
         .withColumn("own", own)
         .withColumn("other", other)
         .join(signs.select("doc_id", "n", "bitmap"), "doc_id")
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "component", "n", "bitmap")
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"), "doc_id", "first", "component", "n", "bitmap")
     )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
 
         def found() -> pa.RecordBatch:
-            pairs = _tree_join(rows, percent, most) if len({r[1] for r in rows}) > 1 else []
+            pairs = _tree_join(rows, percent, done, most) if len({r[2] for r in rows}) > 1 else []
             return pa.RecordBatch.from_pylist([dict(zip(PAIRS.names, (*p, group[0]), strict=True)) for p in pairs], PAIRS)
 
         for batch in batches:
@@ -237,7 +243,7 @@ def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, mo
                     if len(rows) > 1:
                         yield found()
                     group, rows = (r["key"], r["low"], r["high"]), []
-                rows.append((r["doc_id"], r["component"], r["n"], r["bitmap"], r["side"]))
+                rows.append((r["doc_id"], r["first"], r["component"], r["n"], r["bitmap"], r["side"]))
         if len(rows) > 1:
             yield found()
 
@@ -273,18 +279,18 @@ def join_near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> D
     pairs = keys.where(f"pmod(key, 16) = 0 AND doc_id > first.doc_id AND {sized}").select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"))
     pairs = stored(pairs.distinct(), "pairs")
     tried = stored(_check(pairs, texts, shingles, percent), "tried")
-    parts, most = components(tried.where("similar")), 4
-    keys = keys.select("key", "doc_id")
+    parts, done, most = components(tried.where("similar")), 0, 1
+    keys = keys.join(parts, keys.doc_id == parts.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("first"))
     while True:
-        found = stored(_apart(keys, parts, heads, percent, most), "found")
-        pairs = stored(found.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = stored(_apart(keys, parts, heads, percent, done, most), "found")
+        pairs = stored(found.where("a != b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         if not pairs.isEmpty():
             tried = tried.unionAll(stored(_check(pairs, texts, shingles, percent), "tried"))
             parts = components(tried.where("similar"))
         if found.where("more").isEmpty():
             break
         keys = stored(keys.join(found.where("more").select("key").distinct(), "key", "left_semi"), "keys")
-        most *= 4
+        done, most = most, 8 * most
     heads = copies.join(parts, copies["head"] == parts["node"], "left").select("digest", F.coalesce("component", "head").alias("component_id"))
     return signs.join(heads, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
