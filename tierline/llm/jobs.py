@@ -56,10 +56,11 @@ def join_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_language_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability, learned from six sevenths of them."""
-    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    teaching, file = docs.where(f"{_fold(7)} != 2"), language_model.default_tokenizer()
+    file = language_model.default_tokenizer()
+    texts = language_model.encode_texts(_table(spark, sf_dir, "documents"), file)
+    teaching = texts.where(f"{_fold(7)} != 2")
     words, model = language_model.WordCounts.of(teaching), language_model.learn_attention(teaching, file)
-    scores = language_model.score_texts(docs, words, model, file)
+    scores = language_model.score_texts(texts, words, model)
     return scores.select("doc_id", F.expr(f"{_fold(7)} = 2").alias("held_out"), *scores.columns[1:])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.attention import Attention, train
-from tierline.llm.packing import WordTokenizer
+from tierline.llm.packing import WordTokenizer, narrow, widen
 from tierline.llm.storage import stored
 from tierline.llm.texts import WHITE_SPACE, blocks, text_bytes
 
@@ -74,46 +74,60 @@ class WordCounts:
         return cls(table, total.n + rows, total.distinct + (rows > 0), rows, words[order], counts[order])
 
 
-def count_subwords(texts: DataFrame, tokenizer_file: str, size: int) -> np.ndarray:
-    """How often each subword id occurs in all texts; the last number is that of texts."""
+def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """doc_id, text and the text's subword ids (packed) of every row, stored."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, total = WordTokenizer(tokenizer_file), np.zeros(size + 1, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = WordTokenizer(tokenizer_file)
         for batch in blocks(batches):
-            total[:-1] += np.bincount(tokenizer.encode(batch.column("text"))[0], minlength=size)
-            total[-1] += batch.num_rows
+            ids, ends = tokenizer.encode(batch.column("text"))
+            packed = [narrow(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            yield batch.append_column("ids", pa.array(packed, pa.binary()))
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, text string, ids binary"), "subwords")
+
+
+def count_subwords(texts: DataFrame, size: int) -> np.ndarray:
+    """How often each subword id occurs in all encoded texts; the last number is that of texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                ids = [widen(i.as_py()) for i in batch.column("ids").slice(at, 500)]
+                total[:-1] += np.bincount(np.concatenate(ids), minlength=size)
+                total[-1] += len(ids)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
 
     counts = np.zeros(size + 1)
-    for r in texts.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for r in texts.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[r.id] = r.n
     return counts
 
 
-def learn_attention(texts: DataFrame, tokenizer_file: str, most_texts: int = 1500, most_chars: int = 3000) -> Attention:
-    """A model of doc_id and text.
+def learn_attention(texts: DataFrame, tokenizer_file: str, most_texts: int = 1500, most_ids: int = 750) -> Attention:
+    """A model of encoded texts.
 
     Its weights are fitted to a bounded sample: ``most_texts`` texts by the hash
-    of their id, ``most_chars`` characters of each.
+    of their id, ``most_ids`` subwords of each.
     """
     from tokenizers import Tokenizer
 
     rows = (
         texts.where("text IS NOT NULL")
-        .select(F.substring("text", 1, most_chars).alias("text"), F.xxhash64("doc_id").alias("place"))
-        .orderBy("place", "text")
+        .select(F.substring("ids", 1, 1 + 4 * most_ids).alias("ids"), F.xxhash64("doc_id").alias("place"))
+        .orderBy("place", "ids")
         .limit(most_texts)
         .collect()
     )
-    ids, ends = WordTokenizer(tokenizer_file).encode(pa.array([r.text for r in rows], pa.string()))
-    sample = [ids[a:b].astype(np.int64) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    size = Tokenizer.from_file(tokenizer_file).get_vocab_size()
-    return train(count_subwords(texts, tokenizer_file, size), sample)
+    sample = [widen(bytes(r.ids))[:most_ids].astype(np.int64) for r in rows]
+    return train(count_subwords(texts, Tokenizer.from_file(tokenizer_file).get_vocab_size()), sample)
 
 
-def score_texts(docs: DataFrame, words: WordCounts, model: Attention, tokenizer_file: str) -> DataFrame:
-    """Scores of each row of ``docs`` (doc_id, text) under counts and model.
+def score_texts(texts: DataFrame, words: WordCounts, model: Attention) -> DataFrame:
+    """Scores of each row of encoded texts under counts and model.
 
     Returns doc_id, n_tokens (words and one end), n_known (those that the counts
     have), train_tokens, base_score (log10 probability under the counts, plus one
@@ -123,7 +137,6 @@ def score_texts(docs: DataFrame, words: WordCounts, model: Attention, tokenizer_
     common, counts = words.common, words.counts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
         for batch in blocks(batches):
             found, ends = _words(batch.column("text"))
             distinct, number = np.unique(found, return_inverse=True)
@@ -132,22 +145,21 @@ def score_texts(docs: DataFrame, words: WordCounts, model: Attention, tokenizer_
             logs = np.append(0, np.cumsum(np.log10(n + 1)))
             known = np.append(0, np.cumsum(n > 0))
             rare = np.flatnonzero(n == 0)
-            ids, offsets = tokenizer.encode(batch.column("text"))
-            texts = [ids[a:b].astype(np.int64) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            ids = [widen(i.as_py()).astype(np.int64) for i in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(np.diff(ends) + 1),
                     pa.array(np.diff(known[ends])),
                     pa.array(np.diff(logs[ends])),
-                    pa.array(model.score(texts)),
+                    pa.array(model.score(ids)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends).astype(np.int32)), pa.array(found[rare].view(np.int64))),
                 ],
                 names=["doc_id", "n_tokens", "n_known", "logs", "score", "rare"],
             )
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text").mapInArrow(
+    key = texts.schema["doc_id"].dataType.simpleString()
+    rows = texts.mapInArrow(
         score, f"doc_id {key}, n_tokens long, n_known long, logs double, score double, rare array<long>"
     )
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")

@@ -25,16 +25,16 @@ from pyspark.sql import functions as F
 from tierline.llm.storage import stored
 from tierline.llm.texts import WHITE_SPACE, blocks, text_bytes
 
-#: Encoded pieces that a task remembers before it starts anew.
-KEPT_PIECES = 600_000
+#: Encoded words and pieces that a task remembers before it starts anew.
+KEPT_WORDS = 600_000
 QUEUE_BYTES = 12 << 20
 
 
 class WordTokenizer:
     """Ids of a byte-level BPE tokenizer that never joins text across white space.
 
-    Each distinct word of a block is looked up once, and each piece of a word is
-    encoded once as long as it is remembered.
+    Each distinct word of a block is looked up once, and each word and piece of
+    a word is encoded once as long as it is remembered.
     """
 
     def __init__(self, file: str):
@@ -48,6 +48,7 @@ class WordTokenizer:
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.model = tokenizer.model
         self.known: dict[str, list[int]] = {}
+        self.words: dict[bytes, list[int]] = {}
 
     def _piece(self, piece: str) -> list[int]:
         found = self.known.get(piece)
@@ -56,7 +57,13 @@ class WordTokenizer:
             found = self.known[piece] = [t.id for t in self.model.tokenize(plain)]
         return found
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, raw: bytes) -> list[int]:
+        found = self.words.get(raw)
+        if found is None:
+            found = self.words[raw] = self._new_word(raw.decode())
+        return found
+
+    def _new_word(self, word: str) -> list[int]:
         word = word.lower() if word.isascii() else self.normalize(word)
         if word.isascii() and word.isalpha():
             return self._piece(word)
@@ -64,13 +71,13 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, and each text's offsets in them."""
-        if len(self.known) > KEPT_PIECES:
-            self.known = {}
+        if len(self.known) + len(self.words) > KEPT_WORDS:
+            self.known, self.words = {}, {}
         data, ends = text_bytes(column)
         starts, stops, ends = WHITE_SPACE.split(data, ends)
         _, first, number = np.unique(WHITE_SPACE.hashes(data, starts, stops), return_index=True, return_inverse=True)
         raw = data.tobytes()
-        words = [self._word(raw[a:b].decode()) for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)]
+        words = [self._word(raw[a:b]) for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ids = np.fromiter(chain.from_iterable(words), np.uint32, sizes.sum())
         counts = sizes[number]
@@ -107,7 +114,7 @@ def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
                     pa.array([c.sum() for c in counts], pa.int64()),
                     pa.array([np.array(doc_ids, np.int64).tobytes() for doc_ids, _ in queues.values()], pa.binary()),
                     pa.array([c.tobytes() for c in counts], pa.binary()),
-                    pa.array([_narrow(np.concatenate(texts)) for _, texts in queues.values()], pa.binary()),
+                    pa.array([narrow(np.concatenate(texts)) for _, texts in queues.values()], pa.binary()),
                 ],
                 names=["part", "source", "n_tokens", "doc_ids", "counts", "ids"],
             )
@@ -116,13 +123,13 @@ def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
     return texts.mapInArrow(encode, "part long, source string, n_tokens long, doc_ids binary, counts binary, ids binary")
 
 
-def _narrow(ids: np.ndarray) -> bytes:
+def narrow(ids: np.ndarray) -> bytes:
     """Ids in 16 bits each where all fit, else in 32; the first byte tells."""
     size = 2 if ids.max(initial=0) < 1 << 16 else 4
     return bytes([size]) + ids.astype(f"<u{size}").tobytes()
 
 
-def _widen(data: bytes) -> np.ndarray:
+def widen(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
@@ -175,7 +182,7 @@ class Schedule:
 
 def _cut(row: dict, start: int, source: int, schedule: Schedule) -> pa.RecordBatch:
     """The pieces of one queue part that starts at the source's token ``start``."""
-    ids = _widen(row["ids"])
+    ids = widen(row["ids"])
     doc_ids, counts = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["counts"], np.int64)
     spare = len(schedule.totals) // schedule.length + 2
     first = max(0, schedule.window_of(source, start) - spare)
