@@ -19,8 +19,7 @@ from tierline.sources.files import append_csv, infer_schema, read_csv_typed
 
 SCHEMA = "k bigint, s string, x double, t timestamp_ntz"
 
-# Non-empty text: a CSV file cannot tell an empty string from a null.
-text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t;é€𝄞\'\\#=')), min_size=1, max_size=12)
+text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t;é€𝄞\'\\#=')), max_size=12)
 rows = st.lists(
     st.tuples(
         st.one_of(st.none(), st.integers(-(2**62), 2**62)),

@@ -191,3 +191,45 @@ def test_batch_load_is_untyped_and_replaced(spark, users):
     assert table.count() == 4
     assert {t for _, t in table.dtypes} == {"string"}
     assert {r["Person_Name"] for r in table.collect()} >= {" Bo "}
+
+
+def test_failed_refresh_keeps_the_simple_table(spark, users):
+    folder, spec, layout = users
+    before = sorted(map(str, layered.batch_load(spark, layout, spec).collect()))
+    table = layout.table(layout.bronze_schema, spec.simple)
+    bad = spark.range(1).selectExpr("CAST(raise_error('broken row') AS STRING) AS id")
+    with pytest.raises(Exception, match="broken row"):
+        layered.write_table(bad, table, layout.table_path(layout.bronze_schema, spec.simple))
+    spark.catalog.refreshTable(table)
+    assert sorted(map(str, spark.read.table(table).collect())) == before
+    write_file(folder, "run 2.csv", RUN2)
+    assert layered.batch_load(spark, layout, spec).count() == len(before) + 2
+
+
+def test_text_ingest_and_other_key_column(spark, tmp_path):
+    write_file(tmp_path / "codes", "a.csv", "00123,2025-01-01T09:00:00+02:00\n", "code,timestamp\n")
+    layout = new_layout(tmp_path)
+    spec = FeedSpec(feed="codes", source_path=str(tmp_path / "codes"), keys=("code",), infer_types=False)
+    summary = layered.refresh_all(spark, layout, [spec]).collect()
+    assert [(r.table_rows, r.unique_ids) for r in summary] == [(1, 1)]
+    gold = spark.read.table(layout.table(layout.gold_schema, spec.gold)).first()
+    assert (gold.code, gold.timestamp) == ("00123", "2025-01-01T09:00:00+02:00")
+
+
+def test_settings_without_keys_write_nothing(spark, users):
+    folder, spec, layout = users
+    columns = "feed string, key_columns array<string>, sequence_column string, drop_columns array<string>, sensitive_columns array<string>, hash_bits int"
+    settings = spark.createDataFrame([("users", [], "timestamp", [], [], 256)], columns)
+    with pytest.raises(SettingsError, match="no key columns"):
+        layered.refresh_from_settings(spark, settings, {"users": str(folder)}, layout)
+    assert not os.path.exists(layout.root)
+
+
+def test_gold_that_starts_small_is_merged_in_place(spark, users):
+    folder, spec, layout = users
+    layered.refresh_feed(spark, layout, spec)
+    target = layered.gold_target(layout, spec)
+    snapshot = target.current(spark)
+    assert snapshot.buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {layout.table(layout.silver_schema, spec.silver)}").collect()
+    assert not any(r[0] == "Statistics" for r in described)  # stored sizes go stale as the table grows

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from tierline.operators.upsert import latest_by_key
+from tierline.operators.upsert import latest_by_key, merge_latest
 
 T1, T2, T3 = datetime(2025, 1, 1, 1), datetime(2025, 1, 1, 2), datetime(2025, 1, 1, 3)
 SCHEMA = "id bigint, v string, timestamp timestamp"
@@ -97,8 +97,6 @@ def test_plan_collapses_keys_before_the_shuffle(spark):
 
 
 def test_merge_latest_equals_reducing_everything(spark):
-    from tierline.operators.upsert import merge_latest
-
     rng = random.Random(3)
     for _ in range(3):
         rows = FEED[:]
@@ -112,10 +110,23 @@ def test_merge_latest_equals_reducing_everything(spark):
 
 
 def test_merge_latest_composite_keys(spark):
-    from tierline.operators.upsert import merge_latest
-
     schema = "u bigint, k string, e bigint, ts timestamp"
     old = spark.createDataFrame([(1, None, 1, T2), (1, "x", 2, T1), (None, "y", 3, T1)], schema)
     new = spark.createDataFrame([(1, None, 4, T1), (1, "x", 5, T2), (None, "y", 6, T3), (2, "z", 7, T1)], schema)
     out = sorted((r["u"] or 0, r["k"] or "", r["e"]) for r in merge_latest(old, new, ["u", "k"], "ts").collect())
     assert out == [(0, "y", 6), (1, "", 1), (1, "x", 5), (2, "z", 7)]
+
+
+def test_columns_without_an_order_pass_through(spark):
+    rows = [(1, "a", 1, {"x": 1}), (1, "b", 2, {"y": 2}), (None, "c", 3, None), (2, "d", 1, {})]
+    df = spark.createDataFrame(rows, "id long, name string, seq long, tags map<string,long>")
+    due = [("b", {"y": 2}), ("c", None), ("d", {})]
+    assert sorted((r.name, r.tags) for r in latest_by_key(df, ["id"], "seq").collect()) == due
+    merged = merge_latest(df.where("seq = 1 AND id IS NOT NULL"), df, ["id"], "seq")
+    assert sorted((r.name, r.tags) for r in merged.collect()) == due
+
+
+def test_each_column_is_shuffled_once(spark):
+    df = spark.createDataFrame([(1, "a", "2026-01-01T00:00:00Z")], "id long, name string, timestamp string")
+    plan = latest_by_key(df, ["id"], "timestamp")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("max(struct(")[1].split("))")[0].count("name, name") == 1

@@ -14,7 +14,8 @@ batching and replays, ties are broken by a total order on the row:
 
 Every comparison is "greatest first, nulls last", text by code point.
 
-The reduction is ``max(struct(rank..., row...))`` grouped by key. Spark
+The reduction is ``max(struct(rank...))`` grouped by key, from which the row is
+read back; columns without an order, such as maps, ride along. Spark
 plans it as a partial aggregate before the shuffle and a final one after,
 so each map task sends at most one row per key: a hot key holding a third
 of all rows is collapsed on the map side instead of landing whole in one
@@ -34,7 +35,7 @@ from pyspark.sql.types import DataType, MapType, StringType, StructType, Variant
 
 AUDIT_COLUMNS = ("file_name", "load_timestamp")
 
-_ROW = "__row"
+_RANK, _REST = "__rank", "__rest"
 
 
 def _quoted(name: str) -> Column:
@@ -69,7 +70,7 @@ def rank_columns(
     seq = _quoted(sequence)
     terms: list[Column] = []
     if isinstance(types[sequence], StringType):
-        terms += [instant(seq), seq]
+        terms += [instant(seq).alias("__instant"), seq]
     else:
         terms.append(seq)
     used = {*keys, sequence, *tie_breakers}
@@ -95,28 +96,35 @@ def latest_by_key(
     keys = list(keys)
     if not keys:
         raise ValueError("at least one key column is required")
-    terms = rank_columns(df, keys, sequence, tie_breakers, audit_columns)
-    rank = [t.alias(f"__r{i}") for i, t in enumerate(terms)]
-    payload = [_quoted(c).alias(f"__c{i}") for i, c in enumerate(df.columns)]
-    best = (
-        df.groupBy(*[_quoted(k) for k in keys])
-        .agg(F.max(F.struct(*rank, *payload)).alias(_ROW))
+    rank, rest = _row(df, keys, sequence, tie_breakers, audit_columns)
+    best = df.groupBy(*[_quoted(k) for k in keys]).agg(
+        F.max(rank).alias(_RANK), *([F.max_by(rest, rank).alias(_REST)] if rest is not None else [])
     )
-    row = F.col(_ROW)
     # Key columns come from the grouping, so the result keeps the aggregate's
     # hash partitioning on the keys and a following join on them needs no
     # further shuffle.
-    return best.select(*[
-        _quoted(c) if c in keys else row.getField(f"__c{i}").alias(c) for i, c in enumerate(df.columns)
-    ])
+    return best.select(*_columns(df, keys))
+
+
+def _row(df: DataFrame, keys: Sequence[str], sequence: str, tie_breakers, audit_columns) -> tuple[Column, Column | None]:
+    """A row without its keys as two structs: what ranks it, and the columns that have no order."""
+    rank = rank_columns(df, keys, sequence, tie_breakers, audit_columns)
+    rest = [_quoted(f.name) for f in df.schema.fields if f.name not in keys and not _orderable(f.dataType)]
+    return F.struct(*rank), F.struct(*rest) if rest else None
+
+
+def _columns(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The columns of ``df`` from its keys and the structs of ``_row``."""
+    return [
+        _quoted(f.name) if f.name in keys else F.col(_RANK if _orderable(f.dataType) else _REST).getField(f.name).alias(f.name)
+        for f in df.schema.fields
+    ]
 
 
 def _ranked(df: DataFrame, keys: Sequence[str], sequence: str, tie_breakers, audit_columns) -> DataFrame:
-    """Keys plus one struct holding the rank terms, then the whole row."""
-    terms = rank_columns(df, keys, sequence, tie_breakers, audit_columns)
-    rank = [t.alias(f"__r{i}") for i, t in enumerate(terms)]
-    payload = [_quoted(c).alias(f"__c{i}") for i, c in enumerate(df.columns)]
-    return df.select(*[_quoted(k) for k in keys], F.struct(*rank, *payload).alias(_ROW))
+    """Keys and the structs of ``_row``."""
+    rank, rest = _row(df, keys, sequence, tie_breakers, audit_columns)
+    return df.select(*[_quoted(k) for k in keys], rank.alias(_RANK), *([rest.alias(_REST)] if rest is not None else []))
 
 
 def merge_latest(
@@ -148,9 +156,11 @@ def merge_latest(
     old = _ranked(current.where(~any_null), keys, sequence, tie_breakers, audit_columns).alias("o")
     new = _ranked(reduced.where(~any_null), keys, sequence, tie_breakers, audit_columns).alias("n")
     on = [F.col(f"o.`{k}`") == F.col(f"n.`{k}`") for k in keys]
-    best = old.join(new, on, "full_outer").select(F.greatest(F.col(f"o.{_ROW}"), F.col(f"n.{_ROW}")).alias(_ROW))
-    row = F.col(_ROW)
-    matched = best.select(*[row.getField(f"__c{i}").alias(c) for i, c in enumerate(columns)])
+    newer = F.col(f"o.{_RANK}").isNull() | (F.col(f"n.{_RANK}") > F.col(f"o.{_RANK}"))
+    matched = old.join(new, on, "full_outer").select(
+        *[F.coalesce(F.col(f"o.`{k}`"), F.col(f"n.`{k}`")).alias(k) for k in keys],
+        *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in old.columns if c in (_RANK, _REST)],
+    ).select(*_columns(current, keys))
 
     null_keys = latest_by_key(
         current.where(any_null).unionByName(reduced.where(any_null)), keys, sequence, tie_breakers, audit_columns

@@ -21,9 +21,10 @@ from its checkpoints.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from pyspark.sql.types import StructType
 from tierline.functions.columns import check_digest_bits
 from tierline.operators.changes import CHANGE_COLUMNS, key_changes
 from tierline.operators.summary import SUMMARY_SCHEMA, table_stats
-from tierline.plans.layout import Layout
+from tierline.plans.layout import Layout, join_path
 from tierline.sources.files import infer_schema, load_schema, read_files, save_schema
 from tierline.streaming.gold import GoldTarget, Snapshot, upsert_stream
 from tierline.streaming.layers import bronze_frame, silver_frame, write_stream_table
@@ -54,8 +55,10 @@ class FeedSpec:
     ``{"multiLine": "false"}`` for feeds without quoted line breaks, which
     lets Spark split large files across tasks. ``max_files_per_trigger``
     bounds a micro-batch when a large backlog is ingested. ``gold_buckets``
-    fixes the bucket count of gold snapshots at their first write; by
-    default it is one bucket per 256 MB of silver at that moment.
+    is the bucket count of gold snapshots, by default that of the shuffle
+    partitions at their first write; choose it for the size gold will reach.
+    Without ``infer_types`` every landed column stays text, so codes keep their
+    leading zeros.
     """
 
     feed: str
@@ -72,6 +75,7 @@ class FeedSpec:
     max_files_per_trigger: int | None = None
     read_options: dict[str, str] = field(default_factory=dict, compare=False, hash=False)
     gold_buckets: int | None = None
+    infer_types: bool = True
 
     @property
     def bronze(self) -> str:
@@ -94,8 +98,23 @@ class FeedSpec:
 
 
 def write_table(df: DataFrame, table: str, path: str) -> None:
-    """Store a batch result as a path-backed Parquet table, replacing it."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    """Store a batch result as a path-backed Parquet table, replacing it.
+
+    The new rows are written to a folder of their own under ``path`` before the
+    table changes over, so a failed refresh leaves the old table as it was. Old
+    folders stay for readers that still use them.
+    """
+    spark = df.sparkSession
+    folder = join_path(path, f"v-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(folder)
+    location = folder.replace("'", "\\'")
+    if spark.catalog.tableExists(table):
+        if spark.read.table(table).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in df.dtypes)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
 
 
 def batch_load(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
@@ -126,7 +145,7 @@ def landing_schema(spark: SparkSession, layout: Layout, spec: FeedSpec, save: bo
     saved = load_schema(spark, path)
     if saved is not None:
         return saved
-    schema = spec.schema or infer_schema(spark, spec.source_path, spec.fmt, spec.header, spec.read_options)
+    schema = spec.schema or infer_schema(spark, spec.source_path, spec.fmt, spec.header, spec.read_options, spec.infer_types)
     if save:
         save_schema(spark, schema, path)
     return schema
@@ -169,7 +188,6 @@ def gold_target(layout: Layout, spec: FeedSpec) -> GoldTarget:
         path=layout.table_path(layout.gold_schema, spec.gold),
         checkpoint_root=layout.checkpoint(layout.gold_schema, spec.gold),
         buckets=spec.gold_buckets,
-        sized_by=layout.table(layout.silver_schema, spec.silver),
     )
 
 
@@ -236,19 +254,16 @@ def summarize_gold(
     """Materialize ``summary_table`` in the gold schema: one row per gold table.
 
     ``table_name`` is the qualified name ``<catalog>.<gold schema>.<feed>_clean``.
-    ``unique_ids`` counts non-null values of ``id_column``, or of each
-    feed's first key when it is None. An empty list stores and returns an
+    ``unique_ids`` counts non-null values of ``id_column``, or of the feed's
+    first key where that is None or the table has no such column. An empty list stores and returns an
     empty summary.
     """
     layout.create_schemas(spark, layout.gold_schema)
-    frames = [
-        table_stats(
-            spark.read.table(layout.table(layout.gold_schema, s.gold)),
-            layout.qualified(layout.gold_schema, s.gold),
-            id_column or s.keys[0],
-        )
-        for s in specs
-    ]
+    frames = []
+    for s in specs:
+        gold = spark.read.table(layout.table(layout.gold_schema, s.gold))
+        counted = id_column if id_column in gold.columns else s.keys[0]
+        frames.append(table_stats(gold, layout.qualified(layout.gold_schema, s.gold), counted))
     summary = spark.createDataFrame([], SUMMARY_SCHEMA)
     for f in frames:
         summary = summary.union(f)
@@ -260,7 +275,11 @@ def summarize_gold(
 
 
 def refresh_all(
-    spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec], parallel_feeds: int = 4
+    spark: SparkSession,
+    layout: Layout,
+    specs: Sequence[FeedSpec],
+    parallel_feeds: int = 4,
+    id_column: str | None = "id",
 ) -> DataFrame:
     """Run every feed's layers, then the gold summary; returns the summary.
 
@@ -284,7 +303,7 @@ def refresh_all(
             errors = [f.exception() for f in futures if f.exception() is not None]
         if errors:
             raise errors[0]
-    return summarize_gold(spark, layout, specs)
+    return summarize_gold(spark, layout, specs, id_column)
 
 
 # -- settings table --------------------------------------------------------
@@ -315,6 +334,8 @@ def specs_from_settings(
     for r in rows:
         if r.feed not in landing:
             raise SettingsError(f"unknown feed {r.feed!r}; known feeds: {sorted(landing)}")
+        if not r.key_columns or None in r.key_columns:
+            raise SettingsError(f"feed {r.feed!r} has no key columns")
         bits = int(r.hash_bits)
         try:
             check_digest_bits(bits)
@@ -335,7 +356,7 @@ def specs_from_settings(
         missing = [c for c in (*spec.keys, spec.sequence) if c not in silver_cols]
         if missing:
             raise SettingsError(f"feed {r.feed!r}: key or sequence columns {missing} not in {schema.names}")
-        specs.append(spec)
+        specs.append(replace(spec, schema=schema))  # inferred once for the check and the ingest
     return specs
 
 

@@ -39,6 +39,8 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Stands for a value that is absent, not for a quoted empty text.
+    "nullValue": "\x00null\x00",
 }
 
 # Options that make a typed read strict: the header must match the schema
@@ -106,14 +108,15 @@ def infer_schema(
     fmt: str = "csv",
     header: bool = True,
     options: dict | None = None,
+    infer_types: bool = True,
 ) -> StructType:
     """Names from the header and types from the values of all files.
 
-    Integral columns are widened to bigint. An empty folder raises
+    Without ``infer_types`` every CSV column is text. Integral columns are widened to bigint. An empty folder raises
     ``EmptyFolderError`` naming it.
     """
     opts = _reader_options(fmt, header, options)
-    opts["inferSchema"] = "true"
+    opts["inferSchema"] = "true" if infer_types else "false"
     try:
         schema = spark.read.format(fmt).options(**opts).load(path).schema
     except Exception as exc:

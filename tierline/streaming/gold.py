@@ -46,11 +46,6 @@ from tierline.operators.upsert import merge_latest
 from tierline.plans.layout import join_path
 from tierline.streaming.layers import run_to_end
 
-# Bytes of change source per gold bucket when the count is derived from a
-# table's size, and the most buckets one snapshot may have.
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 100_000
-
 _MANIFEST_SCHEMA = "version bigint, batch_id bigint, snapshot string, buckets int, schema string"
 _EPOCH_SCHEMA = "epoch bigint"
 
@@ -66,19 +61,6 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def table_bytes(spark: SparkSession, table: str) -> int | None:
-    """On-disk size of a catalog table from a listing-only ANALYZE, if known."""
-    try:
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Statistics'").collect()
-    except AnalysisException:
-        return None
-    if not rows:
-        return None
-    words = str(rows[0][1]).split()
-    return int(words[0]) if words and words[0].isdigit() else None
-
-
 @dataclass(frozen=True)
 class Snapshot:
     version: int
@@ -91,10 +73,9 @@ class Snapshot:
 class GoldTarget:
     """A gold table: catalog view name, storage path and checkpoint root.
 
-    The bucket count of the snapshots is fixed when an epoch's first
-    snapshot is written: ``buckets`` if given, else one bucket per
-    ``bucket_bytes`` of the table named by ``sized_by`` (its change
-    source), else ``spark.sql.shuffle.partitions``.
+    The snapshots of an epoch have ``buckets`` buckets, by default as many as
+    ``spark.sql.shuffle.partitions`` when its first snapshot is written. With fewer
+    buckets than shuffle partitions Spark may shuffle gold in a merge.
     """
 
     name: str
@@ -102,8 +83,6 @@ class GoldTarget:
     checkpoint_root: str
     comment: str = "gold table"
     buckets: int | None = None
-    sized_by: str | None = None
-    bucket_bytes: int = BUCKET_BYTES
 
     # -- epochs ---------------------------------------------------------
     def epoch(self, spark: SparkSession) -> int:
@@ -209,12 +188,7 @@ class GoldTarget:
                 spark.sql(f"DROP TABLE {older}")
 
     def _bucket_count(self, spark: SparkSession) -> int:
-        if self.buckets:
-            return int(self.buckets)
-        size = table_bytes(spark, self.sized_by) if self.sized_by else None
-        if size is not None:
-            return max(1, min(MAX_BUCKETS, -(-size // self.bucket_bytes)))
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        return int(self.buckets or spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def declare(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> "Manifest":
         """Register the view; before any data it shows an empty table.
