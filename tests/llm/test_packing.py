@@ -7,9 +7,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tierline.llm.packing import Schedule, pack
+from tierline.llm.packing import Schedule, WordTokenizer, pack
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -75,3 +76,12 @@ def test_schedule_sends_every_token_once():
         assert sent[0].sum() == 0 and sent[-1].tolist() == totals
         assert (np.diff(sent, axis=0) >= 0).all()
         assert (np.diff(sent.sum(axis=1))[: sum(totals) // 64] == 64).all()
+
+
+def test_letters_that_change_under_normalization():
+    """Same ids as the plain tokenizer where case and composed letters interact."""
+    texts = ["J\u030c H\u0331 j\u030c h\u0331", "ΟΔΟΣ οδος", "İstanbul \u212a 1\u0a67\u00ad", "ǅ ﬁ 각", None, ""]
+    plain = Tokenizer.from_file(FILE)
+    ids, ends = WordTokenizer(FILE).encode(pa.array(texts))
+    for text, start, end in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[start:end].tolist() == plain.encode(text or "", add_special_tokens=False).ids

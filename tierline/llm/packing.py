@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -23,63 +24,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.storage import stored
-from tierline.llm.texts import WHITE_SPACE, blocks, text_bytes
+from tierline.llm.texts import CASED_WORDS, blocks, text_bytes
 
 #: Encoded words and pieces that a task remembers before it starts anew.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 QUEUE_BYTES = 12 << 20
 
 
+class ByteLevel(dict):
+    """Each character's UTF-8 bytes as the printable characters that stand for them.
+
+    Bytes that are printable in Latin-1 stand for themselves; the others follow
+    from U+0100 on, in order.
+    """
+
+    def __init__(self):
+        others = [b for b in range(256) if b == 0xAD or not (0x21 <= b <= 0x7E or b >= 0xA1)]
+        self.signs = {b: chr(256 + i) for i, b in enumerate(others)}
+
+    def __missing__(self, char: str) -> str:
+        self[char] = found = "".join(self.signs.get(b, chr(b)) for b in char.encode())
+        return found
+
+
 class WordTokenizer:
     """Ids of a byte-level BPE tokenizer that never joins text across white space.
 
     Each distinct word of a block is looked up once, and each word and piece of
-    a word is encoded once as long as it is remembered.
+    a word is encoded once as long as it is remembered. Ids are kept as packed
+    32-bit numbers, which take a fraction of the memory of lists.
     """
 
     def __init__(self, file: str):
         import regex
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(file)
         split = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
         self.normalize = tokenizer.normalizer.normalize_str
-        self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.model = tokenizer.model
-        self.known: dict[str, list[int]] = {}
-        self.words: dict[bytes, list[int]] = {}
+        self.tokenize = tokenizer.model.tokenize
+        self.byte_level = ByteLevel()
+        self.known: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         found = self.known.get(piece)
         if found is None:
-            plain = piece if piece.isascii() and piece.isprintable() else self.to_bytes(piece)[0][0]
-            found = self.known[piece] = [t.id for t in self.model.tokenize(plain)]
-        return found
-
-    def _word(self, raw: bytes) -> list[int]:
-        found = self.words.get(raw)
-        if found is None:
-            found = self.words[raw] = self._new_word(raw.decode())
+            plain = piece if piece.isascii() and piece.isprintable() else "".join(map(self.byte_level.__getitem__, piece))
+            found = self.known[piece] = array("I", [t.id for t in self.tokenize(plain)]).tobytes()
         return found
 
-    def _new_word(self, word: str) -> list[int]:
-        word = word.lower() if word.isascii() else self.normalize(word)
-        if word.isascii() and word.isalpha():
+    def _new_word(self, raw: bytes) -> bytes:
+        word = raw.decode()
+        if word.isascii():
+            word = word.lower()
+        elif word.isprintable() and "Σ" not in word:  # Python lowers a final sigma differently
+            word = normalize("NFC", word).lower()
+        else:
+            word = self.normalize(word)
+        if word.isalpha():
             return self._piece(word)
-        return [i for piece in self.pieces(word) for i in self._piece(piece)]
+        return b"".join([self._piece(piece) for piece in self.pieces(word)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, and each text's offsets in them."""
         if len(self.known) + len(self.words) > KEPT_WORDS:
             self.known, self.words = {}, {}
         data, ends = text_bytes(column)
-        starts, stops, ends = WHITE_SPACE.split(data, ends)
-        _, first, number = np.unique(WHITE_SPACE.hashes(data, starts, stops), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [self._word(raw[a:b]) for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ids = np.fromiter(chain.from_iterable(words), np.uint32, sizes.sum())
+        starts, stops, ends = CASED_WORDS.split(data, ends)
+        _, first, number = np.unique(CASED_WORDS.hashes(data, starts, stops), return_index=True, return_inverse=True)
+        text, known, words = data.tobytes(), self.words, []
+        for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True):
+            raw = text[a:b]
+            found = known.get(raw)
+            if found is None:
+                found = known[raw] = self._new_word(raw)
+            words.append(found)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
+        ids = np.frombuffer(b"".join(words), np.uint32)
         counts = sizes[number]
         offsets = np.append(0, np.cumsum(counts))
         at = np.arange(offsets[-1]) + np.repeat((np.cumsum(sizes) - sizes)[number] - offsets[:-1], counts)

@@ -52,14 +52,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """A word rule: which bytes separate words, and 64-bit hashes of the words.
 
-    A-Z count as a-z. ``separators`` lists the ASCII bytes between words.
+    A-Z count as a-z unless ``cased``. ``separators`` lists the ASCII bytes between words.
     """
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, cased: bool = False):
         self.inside = np.ones(256, bool)
         self.inside[list(separators)] = False
         self.codes = mix(np.arange(1, 257, dtype=np.uint64) * _MIX_B)
-        self.codes[65:91] = self.codes[97:123]
+        if not cased:
+            self.codes[65:91] = self.codes[97:123]
         self.codes[~self.inside] = 0
         self.powers = self._powers(256)
 
@@ -95,4 +96,5 @@ class Words:
 
 
 WHITE_SPACE = Words(b" \t\n\x0b\x0c\r")
+CASED_WORDS = Words(b" \t\n\x0b\x0c\r", cased=True)
 NOT_ALPHANUMERIC = Words(bytes(b for b in range(128) if not chr(b).isalnum()))
