@@ -16,6 +16,7 @@ from tierline.plans import layered
 from tierline.plans.layered import FeedSpec, SettingsError
 from tierline.plans.layout import Layout
 from tierline.sources.files import EmptyFolderError
+from tierline.streaming.gold import GoldTarget
 
 HEADER = "id,Person_Name,person_surname,Personal_Address,city,Country,personal_email,timestamp,nonsense_column\n"
 RUN1 = (
@@ -233,3 +234,29 @@ def test_gold_that_starts_small_is_merged_in_place(spark, users):
     assert snapshot.buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {layout.table(layout.silver_schema, spec.silver)}").collect()
     assert not any(r[0] == "Statistics" for r in described)  # stored sizes go stale as the table grows
+
+
+def test_readers_keep_gold_until_a_rebuild_is_complete(spark, users, monkeypatch):
+    folder, spec, layout = users
+    layered.refresh_feed(spark, layout, spec)
+    name = layout.table(layout.gold_schema, spec.gold)
+    before = sorted(map(str, spark.read.table(name).collect()))
+    write_file(folder, "run2.csv", RUN2)
+    layered.ingest_bronze(spark, layout, spec)
+    layered.cleanse_silver(spark, layout, spec)
+    merge = GoldTarget.merge
+
+    def merge_and_stop(*args, **kwargs):
+        merge(*args, **kwargs)
+        raise RuntimeError("stopped after the first merge")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(GoldTarget, "merge", merge_and_stop)
+        with pytest.raises(Exception, match="stopped after the first merge"):
+            layered.rebuild_gold(spark, layout, spec)
+    assert sorted(map(str, spark.read.table(name).collect())) == before
+    spark.sql(f"DROP VIEW {name}")  # as in a new process
+    layered.gold_target(layout, spec).declare(spark, spark.read.table(layout.table(layout.silver_schema, spec.silver)).schema, spec.keys)
+    assert sorted(map(str, spark.read.table(name).collect())) == before
+    surnames = {r.id: r.person_surname for r in layered.merge_gold(spark, layout, spec).collect()}
+    assert len(surnames) == 4 and surnames[1] == sha("Okon-Reyes")

@@ -23,11 +23,14 @@ rule applied once to all rows, whatever the batching, order or replays.
 Storage under the gold path::
 
     epochs/                 append-only log of rebuilds (epoch numbers)
+    complete/               append-only log of finished rebuilds (epoch numbers)
     e<epoch>/manifest/      version, batch id, folder, buckets, schema; append-only
     e<epoch>/snapshots/v<version>-<attempt>/   one complete bucketed Parquet table each
 
 A rebuild starts a new epoch with a fresh checkpoint, so the new stream
-re-reads every silver row exactly once; older epochs stay untouched.
+re-reads every silver row exactly once; older epochs stay untouched. Readers
+keep the last complete epoch's table until that stream has come to its end, also
+when it stops on the way and a later run finishes it.
 """
 
 from __future__ import annotations
@@ -85,21 +88,30 @@ class GoldTarget:
     buckets: int | None = None
 
     # -- epochs ---------------------------------------------------------
-    def epoch(self, spark: SparkSession) -> int:
-        log = _read_or_none(spark, join_path(self.path, "epochs"))
-        if log is None:
-            return 0
-        value = log.agg(F.max("epoch")).first()[0]
+    def _last_logged(self, spark: SparkSession, log: str) -> int:
+        epochs = _read_or_none(spark, join_path(self.path, log))
+        value = None if epochs is None else epochs.agg(F.max("epoch")).first()[0]
         return int(value) if value is not None else 0
 
+    def _log(self, spark: SparkSession, log: str, epoch: int) -> None:
+        row = spark.createDataFrame([(epoch,)], _EPOCH_SCHEMA).coalesce(1)
+        row.write.mode("append").parquet(join_path(self.path, log))
+
+    def epoch(self, spark: SparkSession) -> int:
+        return self._last_logged(spark, "epochs")
+
     def start_new_epoch(self, spark: SparkSession) -> int:
         """Abandon the current snapshots and checkpoint; the next run rebuilds."""
         nxt = self.epoch(spark) + 1
-        spark.createDataFrame([(nxt,)], _EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(
-            join_path(self.path, "epochs")
-        )
+        self._log(spark, "epochs", nxt)
         return nxt
 
+    def finish_rebuild(self, spark: SparkSession, manifest: "Manifest", keys: Sequence[str]) -> None:
+        """Show a rebuilt table that readers could not see so far."""
+        self._log(spark, "complete", manifest.epoch)
+        manifest.hidden = False
+        self._point_view(spark, manifest, manifest.latest(), keys)
+
     def _epoch_path(self, epoch: int, *parts: str) -> str:
         return join_path(self.path, f"e{epoch}", *parts)
 
@@ -194,14 +206,21 @@ class GoldTarget:
         """Register the view; before any data it shows an empty table.
 
         Safe to call in every run and in a new process: it re-registers the
-        newest snapshot of the current epoch and points the view at it.
+        newest snapshot and points the view at it. During a rebuild that is
+        the newest snapshot of the last complete epoch.
         """
         manifest = self.manifest(spark)
         latest = manifest.latest()
         if latest is None:
             empty = spark.createDataFrame([], schema)
             latest = self._write(spark, empty, manifest, 0, None, keys, self._bucket_count(spark))
-        self._point_view(spark, manifest, latest, keys)
+        complete = self._last_logged(spark, "complete")
+        before = self.manifest(spark, complete) if complete < manifest.epoch else None
+        manifest.hidden = before is not None and before.latest() is not None
+        if not manifest.hidden:
+            self._point_view(spark, manifest, latest, keys)
+        elif not spark.catalog.tableExists(self.name):
+            self._point_view(spark, before, before.latest(), keys)
         return manifest
 
     def merge(
@@ -218,29 +237,32 @@ class GoldTarget:
         With a ``batch_id`` already recorded this is a replay and nothing
         happens. Without one (an ad-hoc merge) a new version is always made.
         ``manifest`` is the in-memory manifest of the single writer; it is
-        read from storage when not given.
+        read from storage when not given. During a rebuild the view stays as it
+        is until ``finish_rebuild``.
         """
         spark = changes.sparkSession
-        manifest = manifest if manifest is not None else self.manifest(spark)
+        manifest = manifest if manifest is not None else self.declare(spark, changes.schema, keys)
         if batch_id is not None and manifest.has_batch(batch_id):
             return None
         base = manifest.latest()
-        if base is None:
-            manifest = self.declare(spark, changes.schema, keys)
-            base = manifest.latest()
         current = spark.read.table(self._register(spark, manifest.epoch, base, keys))
         merged = merge_latest(current, changes, keys, sequence, tie_breakers)
         snap = self._write(spark, merged, manifest, base.version + 1, batch_id, keys, base.buckets)
-        self._point_view(spark, manifest, snap, keys)
+        if not manifest.hidden:
+            self._point_view(spark, manifest, snap, keys)
         return snap
 
 
 @dataclass
 class Manifest:
-    """Snapshots of one epoch: (version, batch id or None, folder, buckets, schema) rows."""
+    """Snapshots of one epoch: (version, batch id or None, folder, buckets, schema) rows.
+
+    ``hidden`` while a rebuild is under way and readers keep the table before it.
+    """
 
     epoch: int
     rows: list[tuple]
+    hidden: bool = False
 
     def latest(self) -> Snapshot | None:
         if not self.rows:
@@ -261,7 +283,10 @@ def upsert_stream(
     tie_breakers: Sequence[str] = (),
     name: str | None = None,
 ) -> None:
-    """Merge everything new in a streaming ``source`` into ``target``."""
+    """Merge everything new in a streaming ``source`` into ``target``.
+
+    A rebuilt target is shown once the whole source has been merged.
+    """
     manifest = target.declare(spark, source.schema, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -275,3 +300,5 @@ def upsert_stream(
     if name:
         writer = writer.queryName(name)
     run_to_end(writer.start())
+    if manifest.hidden:
+        target.finish_rebuild(spark, manifest, keys)
