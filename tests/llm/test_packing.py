@@ -68,6 +68,20 @@ def test_text_of_special_tokens_and_signs(spark):
     check(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
 
 
+def test_same_ids_as_the_tokenizer_for_added_tokens_and_all_characters(spark):
+    """Also for characters that Unicode tables of different age class differently."""
+    texts = ["a <|endoftext|> b", "x<|startoftext|>Y<|endoftext|>. <|ENDOFTEXT|>", "\U00010940 \u0558a", "don’t “stop” – now…"]
+    texts += [" ".join(f"a{chr(c)}1{chr(c)}!" for c in range(at, at + 256)) for at in range(0, 0x20000, 256) if not 0xD800 <= at < 0xE000]
+    plain = Tokenizer.from_file(FILE)
+    due = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert due[0] == [320, 49407, 321]
+    ids, ends = WordTokenizer(FILE).encode(pa.array(texts))
+    for number, (start, end) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+        assert ids[start:end].tolist() == due[number], number
+    docs = spark.createDataFrame([(1, texts[0], "s")], "doc_id long, text string, source string")
+    assert pack(docs, added_tokens=True).first().ids_crc32 == zlib.crc32(np.array([*due[0], 1], "<u4").tobytes())
+
+
 def test_schedule_sends_every_token_once():
     totals = [1, 1000, 37, 0, 12345]
     for weights in ([1, 1000, 37, 1, 12345], [1, 1, 1, 1, 1], [5, 0.1, 2, 1, 1]):

@@ -41,7 +41,7 @@ def find_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of 2,048 tokens, a row for each piece."""
-    return packing.pack(_table(spark, sf_dir, "documents"))
+    return packing.pack(_table(spark, sf_dir, "documents"), added_tokens=True)
 
 
 def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ from tierline.llm.texts import CASED_WORDS, blocks, text_bytes
 #: Encoded words and pieces that a task remembers before it starts anew.
 KEPT_WORDS = 1_000_000
 QUEUE_BYTES = 12 << 20
+#: Latin, Greek, Cyrillic and common punctuation, which all Unicode tables know alike.
+USUAL = re.compile("[\\0-\u052f\u2010-\u205e]*")
 
 
 class ByteLevel(dict):
@@ -53,16 +56,22 @@ class WordTokenizer:
     Each distinct word of a block is looked up once, and each word and piece of
     a word is encoded once as long as it is remembered. Ids are kept as packed
     32-bit numbers, which take a fraction of the memory of lists.
+
+    Words of unusual characters, whose kind the tokenizer's Unicode tables may not
+    know, and words that hold one of its added tokens (such as <|endoftext|>) are
+    left to the tokenizer itself. Without ``added_tokens`` those are plain text.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, added_tokens: bool = True):
         import regex
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(file)
         split = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self.normalize = tokenizer.normalizer.normalize_str
+        tokenizer.encode_special_tokens = not added_tokens
+        self.whole = tokenizer.encode
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.tokenize = tokenizer.model.tokenize
         self.byte_level = ByteLevel()
         self.known: dict[str, bytes] = {}
@@ -75,14 +84,19 @@ class WordTokenizer:
             found = self.known[piece] = array("I", [t.id for t in self.tokenize(plain)]).tobytes()
         return found
 
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.whole(word, add_special_tokens=False).ids).tobytes()
+
     def _new_word(self, raw: bytes) -> bytes:
         word = raw.decode()
+        if any(token in word for token in self.added):
+            return self._whole(word)
         if word.isascii():
             word = word.lower()
-        elif word.isprintable() and "Σ" not in word:  # Python lowers a final sigma differently
+        elif USUAL.fullmatch(word) and word.isprintable() and "Σ" not in word:  # Python lowers a final sigma differently
             word = normalize("NFC", word).lower()
         else:
-            word = self.normalize(word)
+            return self._whole(word)
         if word.isalpha():
             return self._piece(word)
         return b"".join([self._piece(piece) for piece in self.pieces(word)])
@@ -109,7 +123,7 @@ class WordTokenizer:
         return ids[at], offsets[ends]
 
 
-def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int, added_tokens: bool = False) -> DataFrame:
     """Documents' ids by part of the table and source.
 
     part numbers the blocks of the table; doc_ids, counts (tokens by document)
@@ -117,7 +131,7 @@ def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = WordTokenizer(tokenizer_file, added_tokens)
         end = np.array([end_id], np.uint32)
         for number, batch in enumerate(blocks(batches, limit=QUEUE_BYTES)):
             part = (TaskContext.get().partitionId() << 32) + number
@@ -240,6 +254,7 @@ def pack(
     length: int = 2048,
     end_id: int = 1,
     weights: dict[str | None, float] | None = None,
+    added_tokens: bool = False,
 ) -> DataFrame:
     """Pieces of all documents, dealt to sequences of ``length`` tokens.
 
@@ -252,9 +267,11 @@ def pack(
     a null source is one of its own, and the schedule holds one number for each source. Rows
     without doc_id are left out, repeated rows are packed each. ``tokenizer_file``
     must split at white space (default: word_bpe_49k.json in TOKENIZER_DIR).
+    With ``added_tokens``, marks such as <|endoftext|> in a text get the ids that the
+    tokenizer adds for them; otherwise they are read as plain text.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    queues = stored(token_queues(docs, file, end_id), "queues")
+    queues = stored(token_queues(docs, file, end_id, added_tokens), "queues")
     sizes = queues.select("part", "source", "n_tokens")
     totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("n")).orderBy("source").collect()
     names = [r.source for r in totals]
