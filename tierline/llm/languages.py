@@ -88,7 +88,7 @@ class Classifier:
         """
         plain = letters_only(text)
         if not plain or not self.compressors:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not plain
         padded = plain + PADDING
         pieces = [padded[i : i + PIECE_CHARS].encode() for i in range(0, len(padded), PIECE_CHARS)]
         sizes = [sum(len(c.compress(p)) for p in pieces) for c in self.compressors.values()]
@@ -102,8 +102,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
     """Every row of ``docs`` with lang_pred, score and rejected added.
 
     Texts that are null, empty or without letters get ``und`` and score 0; ties
-    go to the first dictionary. ``rejected`` marks ``und`` and texts for which
-    the second language needs less than ``min_margin`` more bytes. Columns of those three names
+    go to the first dictionary. ``rejected`` marks those and texts for which
+    the second language needs less than ``min_margin`` more bytes. Without any
+    dictionary, texts with letters are ``und`` too, but not rejected. Columns of those three names
     in ``docs`` are replaced; repeated rows are judged alike, and an empty
     table gives an empty result.
     """
