@@ -36,6 +36,12 @@ NO_SECRET = re.compile(
     re.I | re.A,
 )
 
+#: Runs without digits have to be shortened worse than others, to spare long words,
+#: and hold more kinds of letters than sequences of bases or laughter do.
+STRICTER, LEAST_KINDS = 0.9, 8
+ALPHABET = "abcdefgh"
+BETWEEN_WORDS = re.compile("[+/_=-]+")
+
 Span = tuple[str, int, int]
 
 
@@ -61,13 +67,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def random_spans(text: str, vocabulary, max_chars_per_token: float) -> list[Span]:
-    """Runs that mix letters and digits and take many tokens for their length."""
+    """Runs that take many tokens for their length, with or without digits."""
     found: list[Span] = []
     for m in CANDIDATE.finditer(text):
         run = m[0]
-        if run.isalpha() or not any(c.isdigit() for c in run) or NO_SECRET.fullmatch(run):
+        if NO_SECRET.fullmatch(run):
             continue
-        if len(run) < max_chars_per_token * len(vocabulary.encode_ordinary(run)):
+        most = max_chars_per_token
+        if not any(c.isdigit() for c in run):
+            lower = run.lower()
+            if len(set(lower)) < LEAST_KINDS or ALPHABET in lower:
+                continue
+            most *= STRICTER
+            # the vocabulary knows few words in capitals or behind a sign
+            run = BETWEEN_WORDS.sub(" ", lower if run.isupper() else run)
+        if len(run) < most * len(vocabulary.encode_ordinary(run)):
             found.append(("random", *m.span()))
     return found
 
