@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tierline.llm.licences import find_licences, licences_by_document
+import textwrap
+
+from tierline.llm.licences import all_licences, find_licences, licences_by_document
 
 
 def test_spellings_and_places(spark):
@@ -19,6 +21,27 @@ def test_spellings_and_places(spark):
     ]
 
 
+def test_full_texts_between_other_text(spark):
+    """However wrapped and commented, with text before and after."""
+    texts = {}
+    for licence, text in all_licences():
+        if len(text) > 600:
+            texts.setdefault(licence, text)
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0-only", "GPL-3.0-only"} <= set(texts)
+    docs = []
+    for number, text in enumerate(texts.values()):
+        lines = "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), 50 + number, break_on_hyphens=False))
+        docs += [(2 * number, text), (2 * number + 1, f"/* The Name\n * Copyright (c) 2020 A. Nobody\n{lines}\n */\nint main() {{}}")]
+    found = {r.doc_id: r.licence_ids for r in licences_by_document(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {2 * n + k: [licence] for n, licence in enumerate(texts) for k in (0, 1)}
+
+
+def test_usual_wordings(spark):
+    texts = ["This work is licensed under the MIT License.", "This project is distributed under the Apache License 2.0", "Licensed under GPLv3."]
+    found = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licence_id for r in found] == ["MIT", "Apache-2.0", "GPL-3.0-only"]
+
+
 def test_own_licences(spark):
     docs = spark.createDataFrame([(1, "All wrongs reserved!")], "doc_id long, text string")
     assert [tuple(r) for r in licences_by_document(docs, [("Own", "all wrongs reserved")]).collect()] == [(1, 1, ["Own"])]
