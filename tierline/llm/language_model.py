@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.attention import Attention, train
+from tierline.llm.attention import SCORED, Attention, Steps, untrained
 from tierline.llm.packing import WordTokenizer, narrow, widen
 from tierline.llm.storage import stored
 from tierline.llm.texts import WHITE_SPACE, blocks, text_bytes
 
 #: Words whose counts every task holds (16 bytes each).
 MOST_WORDS = 500_000
+#: First and last sixteenth of the texts that a round of learning takes, and its rate.
+ROUNDS = [(0, 0, 0.02), (1, 3, 0.015), (4, 7, 0.01), (8, 15, 0.005)]
+#: Tables of fewer windows are gone over again, at most so often.
+LEAST_WINDOWS, MOST_PASSES = 200_000, 40
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,23 +111,57 @@ def count_subwords(texts: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def learn_attention(texts: DataFrame, tokenizer_file: str, most_texts: int = 1500, most_ids: int = 750) -> Attention:
-    """A model of encoded texts.
+def learn_attention(texts: DataFrame, tokenizer_file: str) -> Attention:
+    """A model of encoded texts, fitted to every window of all of them.
 
-    Its weights are fitted to a bounded sample: ``most_texts`` texts by the hash
-    of their id, ``most_ids`` subwords of each.
+    Each round takes its part of the texts: every task goes on from the same
+    weights over its share, and the tasks' weights are averaged by their windows.
+    The first rounds are short, as copies drift apart fastest then. Small tables
+    are gone over several times.
     """
     from tokenizers import Tokenizer
 
-    rows = (
-        texts.where("text IS NOT NULL")
-        .select(F.substring("ids", 1, 1 + 4 * most_ids).alias("ids"), F.xxhash64("doc_id").alias("place"))
-        .orderBy("place", "ids")
-        .limit(most_texts)
-        .collect()
-    )
-    sample = [widen(bytes(r.ids))[:most_ids].astype(np.int64) for r in rows]
-    return train(count_subwords(texts, Tokenizer.from_file(tokenizer_file).get_vocab_size()), sample)
+    counts = count_subwords(texts, Tokenizer.from_file(tokenizer_file).get_vocab_size())
+    model = untrained(counts)
+    windows = counts.sum() / SCORED + counts[-1]
+    passes = int(np.ceil(LEAST_WINDOWS / max(windows, LEAST_WINDOWS / MOST_PASSES)))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(16))
+    for first, last, rate in ROUNDS:
+        rows = texts.where("text IS NOT NULL").where(part.between(first, last)).select("text", "ids")
+        model.weights = _averaged(rows, model, rate, passes)
+    return model
+
+
+def _averaged(texts: DataFrame, model: Attention, rate: float, passes: int) -> dict[str, np.ndarray]:
+    """The weights after all tasks went over their texts."""
+
+    def row(total: np.ndarray, windows: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([windows], pa.int64())], names=["total", "windows"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = replace(model, weights={name: w.copy() for name, w in model.weights.items()})
+        steps, windows = Steps(mine), 0
+        for batch in blocks(batches):
+            windows += steps.over([widen(i.as_py()).astype(np.int64) for i in batch.column("ids")], rate, passes)
+        if windows:
+            yield row(np.concatenate([w.ravel() for w in mine.weights.values()]).astype(np.float64) * windows, windows)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, windows = 0.0, 0
+        for batch in batches:
+            for data, n in zip(batch.column("total"), batch.column("windows"), strict=True):
+                total, windows = total + np.frombuffer(data.as_py()), windows + n.as_py()
+        if windows:
+            yield row(total, windows)
+
+    kind = "total binary, windows long"
+    sums = texts.mapInArrow(learn, kind).repartition(16).mapInArrow(add, kind).collect()
+    if not sums:
+        return model.weights
+    mean = sum(np.frombuffer(bytes(r.total)) for r in sums) / sum(r.windows for r in sums)
+    ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+    parts = np.split(mean.astype(np.float32), ends)
+    return {name: p.reshape(w.shape) for (name, w), p in zip(model.weights.items(), parts, strict=True)}
 
 
 def score_texts(texts: DataFrame, words: WordCounts, model: Attention) -> DataFrame:
