@@ -149,7 +149,7 @@ def test_summary_counts_and_empty_list(spark, users):
     _, spec, layout = users
     layered.refresh_feed(spark, layout, spec)
     summary = layered.summarize_gold(spark, layout, [spec]).collect()
-    assert [tuple(r) for r in summary] == [(4, 3, f"test_catalog.{layout.gold_schema}.users_clean")]
+    assert [tuple(r) for r in summary] == [(4, 3, f"spark_catalog.{layout.gold_schema}.users_clean")]
     empty = layered.summarize_gold(spark, layout, [])
     assert empty.columns == ["table_rows", "unique_ids", "table_name"] and empty.count() == 0
 
@@ -197,12 +197,12 @@ def test_batch_load_is_untyped_and_replaced(spark, users):
 def test_failed_refresh_keeps_the_simple_table(spark, users):
     folder, spec, layout = users
     before = sorted(map(str, layered.batch_load(spark, layout, spec).collect()))
-    table = layout.table(layout.bronze_schema, spec.simple)
+    table = layered.simple_table(layout, spec)
     bad = spark.range(1).selectExpr("CAST(raise_error('broken row') AS STRING) AS id")
+    spark.sql(f"DROP VIEW {table.name}")  # as in a new process
     with pytest.raises(Exception, match="broken row"):
-        layered.write_table(bad, table, layout.table_path(layout.bronze_schema, spec.simple))
-    spark.catalog.refreshTable(table)
-    assert sorted(map(str, spark.read.table(table).collect())) == before
+        table.replace(bad)
+    assert sorted(map(str, spark.read.table(table.name).collect())) == before
     write_file(folder, "run 2.csv", RUN2)
     assert layered.batch_load(spark, layout, spec).count() == len(before) + 2
 
@@ -230,8 +230,7 @@ def test_gold_that_starts_small_is_merged_in_place(spark, users):
     folder, spec, layout = users
     layered.refresh_feed(spark, layout, spec)
     target = layered.gold_target(layout, spec)
-    snapshot = target.current(spark)
-    assert snapshot.buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert target.table.current(spark).buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {layout.table(layout.silver_schema, spec.silver)}").collect()
     assert not any(r[0] == "Statistics" for r in described)  # stored sizes go stale as the table grows
 
@@ -256,7 +255,7 @@ def test_readers_keep_gold_until_a_rebuild_is_complete(spark, users, monkeypatch
             layered.rebuild_gold(spark, layout, spec)
     assert sorted(map(str, spark.read.table(name).collect())) == before
     spark.sql(f"DROP VIEW {name}")  # as in a new process
-    layered.gold_target(layout, spec).declare(spark, spark.read.table(layout.table(layout.silver_schema, spec.silver)).schema, spec.keys)
+    layered.gold_target(layout, spec).table.declare(spark)
     assert sorted(map(str, spark.read.table(name).collect())) == before
     surnames = {r.id: r.person_surname for r in layered.merge_gold(spark, layout, spec).collect()}
     assert len(surnames) == 4 and surnames[1] == sha("Okon-Reyes")

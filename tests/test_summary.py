@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tierline.operators.summary import approx_distinct_ids, summarize_tables, table_stats
+from tierline.operators.summary import approx_distinct_ids, table_stats
 from tierline.plans import jobs
 
 
@@ -30,8 +30,3 @@ def test_stats_count_rows_and_non_null_ids(spark):
     assert tuple(table_stats(df, "t").first()) == (3, 2, "t")
     empty = spark.createDataFrame([], "id bigint")
     assert tuple(table_stats(empty, "e").first()) == (0, 0, "e")
-
-
-def test_summary_of_no_tables(spark):
-    out = summarize_tables(spark, [])
-    assert out.columns == ["table_rows", "unique_ids", "table_name"] and out.count() == 0

@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tierline.plans import layered
-from tierline.plans.layout import Layout
+from tierline.plans.layout import SESSION_CATALOG, Layout
 
 
 def _feeds(values: list[str]) -> dict[str, str]:
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", required=True, help="storage root for tables, checkpoints and schemas")
     parser.add_argument("--feed", action="append", default=[], help="NAME=FOLDER of a landing folder")
     parser.add_argument("--settings", help="Parquet settings table driving the refresh")
-    parser.add_argument("--catalog", default="test_catalog", help="catalog label in qualified names")
+    parser.add_argument("--catalog", default=SESSION_CATALOG, help="existing catalog to make the tables in")
     parser.add_argument("--parallel-feeds", type=int, default=4)
     args = parser.parse_args(argv)
 

@@ -8,7 +8,7 @@ a single ``Project`` with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -116,17 +116,21 @@ def digest(column: Column | str, bits: int = 256, data_type=None) -> Column:
     return F.sha2(col, bits)
 
 
-def hash_columns(df: DataFrame, columns: Iterable[str], bits: int = 256) -> DataFrame:
+def hash_columns(
+    df: DataFrame, columns: Iterable[str], bits: int = 256, column_bits: Mapping[str, int] | None = None
+) -> DataFrame:
     """Replace each listed column that exists by its SHA-2 digest, in place.
 
+    ``column_bits`` gives single columns a digest length other than ``bits``.
     Matching ignores case, so the step is safe before or after
     ``lowercase_names``. With no listed column present the frame is returned
     unchanged. Digests are unsalted: this pseudonymises values, it does not
     make them anonymous.
     """
+    lengths = {name.lower(): check_digest_bits(b) for name, b in (column_bits or {}).items()}
     check_digest_bits(bits)
     types = {f.name: f.dataType for f in df.schema.fields}
     present = _present(df, columns)
     if not present:
         return df
-    return df.withColumns({c: digest(F.col(f"`{c}`"), bits, types[c]) for c in present})
+    return df.withColumns({c: digest(F.col(f"`{c}`"), lengths.get(c.lower(), bits), types[c]) for c in present})

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.functions.columns import digest, drop_columns, hash_columns, lowercase_names, with_source_file
+from tierline.functions.columns import digest, drop_columns, hash_columns, with_source_file
 from tierline.operators.summary import approx_distinct_ids, counts_with_distinct, tag_and_union
 from tierline.operators.upsert import latest_by_key
 from tierline.plans.layout import fresh_folder, join_path
 from tierline.sources import synthetic
 from tierline.sources.files import append_csv, read_csv_typed
+from tierline.streaming.layers import silver_frame
 
 FEEDS = ("user_feed", "product_feed", "order_feed")
 USER_SENSITIVE = ("person_surname", "personal_address", "personal_email")
@@ -74,22 +75,13 @@ WHERE rn = 1
 """
 
 
-def cleanse(df: DataFrame, drop=("nonsense_column",), sensitive=USER_SENSITIVE, bits: int = 256) -> DataFrame:
-    """The silver steps in batch: drop, lower-case names, hash."""
-    return (
-        df.transform(lambda d: drop_columns(d, drop))
-        .transform(lowercase_names)
-        .transform(lambda d: hash_columns(d, sensitive, bits))
-    )
-
-
 def latest_users_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse raw user rows and keep each user's current row, in one plan.
 
     Hashing happens before the reduction, so ties are broken on digests and
     no clear personal value is shuffled.
     """
-    users = cleanse(table(spark, data_dir, "user_feed"))
+    users = silver_frame(table(spark, data_dir, "user_feed"))
     return latest_by_key(users, ["id"], "timestamp")
 
 
@@ -125,7 +117,7 @@ WHERE rn = 1
 
 def latest_event_per_user_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest event with its payload hashed: silver and gold in one plan."""
-    events = cleanse(table(spark, data_dir, "events"), drop=(), sensitive=("props",))
+    events = silver_frame(table(spark, data_dir, "events"), drop=(), sensitive=("props",))
     latest = latest_by_key(events, ["user_id"], "ts")
     return latest.select("user_id", "event_id", "ts", "event_type", "value", "props")
 
@@ -276,6 +268,17 @@ def synthetic_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.users(spark, feed_size(spark, data_dir, "user_feed"), GENERATOR_SEED, GENERATED_AT)
 
 
+def synthetic_users_own_vocabulary(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
+    """Generated users with the names and places of the user feed.
+
+    Each list is a vocabulary, the distinct values of one column, not its rows.
+    """
+    columns = ("Person_Name", "person_surname", "city", "Country")
+    lists = table(spark, data_dir, "user_feed").agg(
+        *[F.collect_set(F.when(F.col(c) != "", F.col(c))).alias(c) for c in columns]).first()
+    return synthetic.users(spark, n, GENERATOR_SEED, datetime(2026, 6, 1, 8, tzinfo=timezone.utc), words=lists.asDict())
+
+
 def synthetic_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One generated run of products, as many as the product feed has ids."""
     return synthetic.products(spark, feed_size(spark, data_dir, "product_feed"), GENERATOR_SEED, GENERATED_AT)

@@ -21,7 +21,6 @@ from its checkpoints.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -31,12 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import check_digest_bits
-from tierline.operators.changes import CHANGE_COLUMNS, key_changes
+from tierline.operators.changes import CHANGE_COLUMNS, count_changes
 from tierline.operators.summary import SUMMARY_SCHEMA, table_stats
-from tierline.plans.layout import Layout, join_path
+from tierline.plans.layout import Layout
 from tierline.sources.files import infer_schema, load_schema, read_files, save_schema
-from tierline.streaming.gold import GoldTarget, Snapshot, upsert_stream
-from tierline.streaming.layers import bronze_frame, silver_frame, write_stream_table
+from tierline.sources.folders import children, exists, join_path, own, remove_own, write_text
+from tierline.sources.versions import Version, VersionedTable
+from tierline.streaming.gold import GoldTarget, keep_latest, upsert_stream, version_changes
+from tierline.streaming.history import keep_history
+from tierline.streaming.layers import bronze_frame, point_table, silver_frame, write_stream_table
 
 SUMMARY_TABLE = "summary_statistics_gold"
 DEFAULT_DROP = ("nonsense_column",)
@@ -55,10 +57,12 @@ class FeedSpec:
     ``{"multiLine": "false"}`` for feeds without quoted line breaks, which
     lets Spark split large files across tasks. ``max_files_per_trigger``
     bounds a micro-batch when a large backlog is ingested. ``gold_buckets``
-    is the bucket count of gold snapshots, by default that of the shuffle
-    partitions at their first write; choose it for the size gold will reach.
+    is the bucket count of gold, by default that of the shuffle partitions at its
+    first merge; choose it for the size gold will reach.
     Without ``infer_types`` every landed column stays text, so codes keep their
-    leading zeros.
+    leading zeros. With ``change_log`` each merge appends the gold rows that it
+    changed to ``<feed>_changes``. ``column_bits`` sets the digest length of single
+    sensitive columns; the others take ``hash_bits``.
     """
 
     feed: str
@@ -76,6 +80,8 @@ class FeedSpec:
     read_options: dict[str, str] = field(default_factory=dict, compare=False, hash=False)
     gold_buckets: int | None = None
     infer_types: bool = True
+    change_log: bool = False
+    column_bits: dict[str, int] = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def bronze(self) -> str:
@@ -89,6 +95,14 @@ class FeedSpec:
     def gold(self) -> str:
         return f"{self.feed}_clean"
 
+    @property
+    def history(self) -> str:
+        return f"{self.feed}_history"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.feed}_changes"
+
     @property
     def simple(self) -> str:
         return f"{self.feed}_simple_table"
@@ -97,38 +111,24 @@ class FeedSpec:
 # -- batch load ------------------------------------------------------------
 
 
-def write_table(df: DataFrame, table: str, path: str) -> None:
-    """Store a batch result as a path-backed Parquet table, replacing it.
-
-    The new rows are written to a folder of their own under ``path`` before the
-    table changes over, so a failed refresh leaves the old table as it was. Old
-    folders stay for readers that still use them.
-    """
-    spark = df.sparkSession
-    folder = join_path(path, f"v-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(folder)
-    location = folder.replace("'", "\\'")
-    if spark.catalog.tableExists(table):
-        if spark.read.table(table).dtypes == df.dtypes:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-            return
-        spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in df.dtypes)
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
-
-
 def batch_load(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
     """Copy a landing folder, untyped, into bronze ``<feed>_simple_table``.
 
     Every column stays a string holding the landed text; a refresh replaces
-    the previous contents. The copy is a scan and a write, with no shuffle.
+    the previous contents, which stay readable if it fails. The copy is a scan
+    and a write, with no shuffle.
     """
     layout.create_schemas(spark, layout.bronze_schema)
-    raw = read_files(spark, spec.source_path, spec.fmt, spec.header, options=spec.read_options)
-    table = layout.table(layout.bronze_schema, spec.simple)
-    write_table(raw, table, layout.table_path(layout.bronze_schema, spec.simple))
-    spark.catalog.refreshTable(table)
-    return spark.read.table(table)
+    table = simple_table(layout, spec)
+    table.declare(spark)
+    table.replace(read_files(spark, spec.source_path, spec.fmt, spec.header, options=spec.read_options))
+    return spark.read.table(table.name)
+
+
+def simple_table(layout: Layout, spec: FeedSpec) -> VersionedTable:
+    """The versions of bronze ``<feed>_simple_table``."""
+    return VersionedTable(
+        layout.table(layout.bronze_schema, spec.simple), layout.table_path(layout.bronze_schema, spec.simple))
 
 
 def load_tables(spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec]) -> list[DataFrame]:
@@ -168,26 +168,48 @@ def ingest_bronze(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFr
     return spark.read.table(table)
 
 
+def silver_folders(layout: Layout, spec: FeedSpec, generation: int) -> tuple[str, str]:
+    """Storage and checkpoint of silver ``<feed>_staging``; each rebuild has its own."""
+    name = f"{spec.silver}-{generation}" if generation else spec.silver
+    return layout.table_path(layout.silver_schema, name), layout.checkpoint(layout.silver_schema, name)
+
+
+def _silver_rebuilds(layout: Layout, spec: FeedSpec) -> str:
+    return layout.checkpoint(layout.silver_schema, f"{spec.silver}.rebuilds")
+
+
+def silver_generation(spark: SparkSession, layout: Layout, spec: FeedSpec) -> int:
+    """How often silver was rebuilt."""
+    return sum(not n.startswith(".") for n in children(spark, _silver_rebuilds(layout, spec)))
+
+
 def cleanse_silver(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
     """Append new bronze rows of the feed, cleansed, to silver ``<feed>_staging``."""
     layout.create_schemas(spark, layout.silver_schema)
     bronze = spark.readStream.table(layout.table(layout.bronze_schema, spec.bronze))
-    stream = silver_frame(bronze, spec.drop, spec.sensitive, spec.hash_bits)
+    stream = silver_frame(bronze, spec.drop, spec.sensitive, spec.hash_bits, spec.column_bits)
     table = layout.table(layout.silver_schema, spec.silver)
-    write_stream_table(
-        stream, table,
-        layout.table_path(layout.silver_schema, spec.silver),
-        layout.checkpoint(layout.silver_schema, spec.silver),
-    )
+    generation = silver_generation(spark, layout, spec)
+    path, checkpoint = silver_folders(layout, spec, generation)
+    if not exists(spark, path):
+        own(path)
+    if generation:
+        point_table(spark, table, path, stream.schema)
+    write_stream_table(stream, table, path, checkpoint)
     return spark.read.table(table)
 
 
-def gold_target(layout: Layout, spec: FeedSpec) -> GoldTarget:
+def gold_target(layout: Layout, spec: FeedSpec, name: str | None = None) -> GoldTarget:
+    """Gold ``<feed>_clean``, or another gold table of the feed."""
+    name = name or spec.gold
+    logged = spec.change_log and name == spec.gold
     return GoldTarget(
-        name=layout.table(layout.gold_schema, spec.gold),
-        path=layout.table_path(layout.gold_schema, spec.gold),
-        checkpoint_root=layout.checkpoint(layout.gold_schema, spec.gold),
+        name=layout.table(layout.gold_schema, name),
+        path=layout.table_path(layout.gold_schema, name),
+        keys=spec.keys,
+        checkpoint_root=layout.checkpoint(layout.gold_schema, name),
         buckets=spec.gold_buckets,
+        change_log=layout.table(layout.gold_schema, spec.changes) if logged else None,
     )
 
 
@@ -196,42 +218,113 @@ def merge_gold(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame
     layout.create_schemas(spark, layout.gold_schema)
     silver = spark.readStream.table(layout.table(layout.silver_schema, spec.silver))
     target = gold_target(layout, spec)
-    upsert_stream(spark, silver, target, spec.keys, spec.sequence, spec.tie_breakers)
+    upsert_stream(spark, silver, target, keep_latest(spec.keys, spec.sequence, spec.tie_breakers))
+    return spark.read.table(target.name)
+
+
+def merge_history(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
+    """Add new silver rows of the feed to gold ``<feed>_history``: every version and its time span."""
+    layout.create_schemas(spark, layout.gold_schema)
+    silver = spark.readStream.table(layout.table(layout.silver_schema, spec.silver))
+    target = gold_target(layout, spec, spec.history)
+    upsert_stream(spark, silver, target, keep_history(silver.schema, spec.keys, spec.sequence, spec.tie_breakers))
     return spark.read.table(target.name)
 
 
 def rebuild_gold(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
-    """Drop gold's state and rebuild it from every silver row, then resume.
+    """Rebuild gold from every silver row, then resume.
 
-    Gold snapshots and checkpoint are reset together by starting a new
-    epoch: the next merge reads all of silver once and later runs continue
-    incrementally from there.
+    The next merge reads all of silver once, into a version of its own; later
+    runs continue incrementally from there.
     """
     gold_target(layout, spec).start_new_epoch(spark)
     return merge_gold(spark, layout, spec)
 
 
-def gold_changes(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
-    """Keys inserted, updated, unchanged and removed by the newest gold version.
+def rebuild_layers(spark: SparkSession, layout: Layout, spec: FeedSpec) -> list[str]:
+    """Rebuild silver and gold from bronze under new settings, and remove the old files.
 
-    Compares the newest snapshot with the one before it (an empty table
-    before the first merge), ignoring the audit columns. Both are bucketed
-    by the keys, so the comparison joins them without a shuffle.
+    For a longer list of sensitive columns, say: afterwards no version of silver or
+    gold holds them in clear, except one that a reader still holds. Bronze stays as
+    it is, and later refreshes go on from its new rows. Readers keep the old gold
+    until the new one is complete; silver fills up anew. The feed's history, if it
+    has one, is rebuilt too.
+
+    Returns old files and folders that an earlier process made; they are not removed
+    here, and the caller has to delete them.
     """
-    target = gold_target(layout, spec)
-    manifest = target.manifest(spark)
-    snaps = sorted(manifest.rows, key=lambda r: r[0])
-    if not snaps:
-        raise ValueError(f"gold table of feed {spec.feed!r} has no snapshot yet")
-    latest = manifest.latest()
-    after = target.read(spark, latest, spec.keys, manifest.epoch)
-    if len(snaps) > 1:
-        version, _, path, buckets, schema = snaps[-2]
-        before = target.read(spark, Snapshot(int(version), path, int(buckets), schema), spec.keys, manifest.epoch)
-    else:
-        before = spark.createDataFrame([], after.schema)
-    counts = key_changes(before, after, spec.keys)
-    return counts.select(F.lit(spec.feed).alias("feed"), *CHANGE_COLUMNS)
+    targets = [gold_target(layout, spec)]
+    if gold_target(layout, spec, spec.history).table.numbers(spark):
+        targets.append(gold_target(layout, spec, spec.history))
+    for target in targets:
+        target.start_new_epoch(spark)
+    generation = silver_generation(spark, layout, spec)
+    write_text(spark, join_path(_silver_rebuilds(layout, spec), str(generation + 1)), "")
+    cleanse_silver(spark, layout, spec)
+    merge_gold(spark, layout, spec)
+    if len(targets) > 1:
+        merge_history(spark, layout, spec)
+    old = [silver_folders(layout, spec, g)[0] for g in range(generation + 1)]
+    left = []
+    for target in targets:
+        left += target.table.expire(spark, keep=1)
+        old += [target.log_folder(e) for e in range(target.table.newest(spark).epoch)]
+    return left + [p for p in old if exists(spark, p) and not remove_own(spark, p)]
+
+
+def gold_version(spark: SparkSession, layout: Layout, spec: FeedSpec) -> int:
+    """Number of the gold version that readers see now; 0 before the first refresh."""
+    version = gold_target(layout, spec).table.current(spark)
+    return version.number if version else 0
+
+
+def _versions_since(spark: SparkSession, layout: Layout, spec: FeedSpec, since: int) -> tuple[VersionedTable, Version | None, Version]:
+    table = gold_target(layout, spec).table
+    after = table.current(spark)
+    if after is None:
+        raise ValueError(f"gold table of feed {spec.feed!r} has no version yet")
+    return table, table.version(spark, since) if since else None, after
+
+
+def gold_changes(spark: SparkSession, layout: Layout, spec: FeedSpec, since: int) -> DataFrame:
+    """Keys inserted, updated, unchanged and removed after version ``since`` (see ``gold_version``).
+
+    Audit columns don't count. Only buckets with new files are compared, without a
+    shuffle; the others' rows are known to be unchanged.
+    """
+    table, before, after = _versions_since(spark, layout, spec, since)
+    counts = count_changes(version_changes(spark, table, before, after))
+    shared = set(after.parts) - set(after.changed_buckets(before))
+    if before is not None and before.buckets != after.buckets:
+        shared = set()
+    kept = sum(after.parts[b].rows for b in shared)
+    return counts.withColumn("unchanged", F.col("unchanged") + F.lit(kept)).select(F.lit(spec.feed).alias("feed"), *CHANGE_COLUMNS)
+
+
+def gold_writes(spark: SparkSession, layout: Layout, spec: FeedSpec, since: int) -> DataFrame:
+    """What the merges after version ``since`` wrote: one row of counts from the manifests.
+
+    ``buckets_written`` have new files with ``rows_written`` rows; ``buckets_shared``, empty ones
+    included, have the files of that version.
+    """
+    _, before, after = _versions_since(spark, layout, spec, since)
+    written = after.changed_buckets(before)
+    row = (spec.feed, after.rows, len(written), after.buckets - len(written), sum(after.parts[b].rows for b in written if b in after.parts))
+    return spark.createDataFrame(
+        [row], "feed string, gold_rows bigint, buckets_written bigint, buckets_shared bigint, rows_written bigint")
+
+
+def changes_by_refresh(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
+    """The change log of gold with one row for each refresh and key.
+
+    ``change`` says whether the key was new to that refresh; the row is what it left.
+    """
+    log = spark.read.table(gold_target(layout, spec).change_log)
+    keys = [F.col(f"`{k}`") for k in spec.keys]
+    row = F.struct(*[F.col(f"`{c}`") for c in log.columns if c not in ("refresh", "version", "change", *spec.keys)])
+    return log.groupBy("refresh", *keys).agg(
+        F.min_by("change", "version").alias("change"), F.max_by(row, F.col("version")).alias("row")
+    ).select("refresh", "change", *keys, "row.*")
 
 
 def refresh_feed(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
@@ -253,25 +346,52 @@ def summarize_gold(
 ) -> DataFrame:
     """Materialize ``summary_table`` in the gold schema: one row per gold table.
 
-    ``table_name`` is the qualified name ``<catalog>.<gold schema>.<feed>_clean``.
+    ``table_name`` is the full name ``<catalog>.<gold schema>.<feed>_clean``. Merges
+    count the buckets they write, so the counts come from the manifests and no gold
+    table is read. Without a new version of any of them, the summary stays as it is.
     ``unique_ids`` counts non-null values of ``id_column``, or of the feed's
-    first key where that is None or the table has no such column. An empty list stores and returns an
+    first key where that is None or the table has no such column; another column than
+    the first key is counted by reading the table. An empty list stores and returns an
     empty summary.
     """
     layout.create_schemas(spark, layout.gold_schema)
-    frames = []
-    for s in specs:
-        gold = spark.read.table(layout.table(layout.gold_schema, s.gold))
-        counted = id_column if id_column in gold.columns else s.keys[0]
-        frames.append(table_stats(gold, layout.qualified(layout.gold_schema, s.gold), counted))
-    summary = spark.createDataFrame([], SUMMARY_SCHEMA)
-    for f in frames:
-        summary = summary.union(f)
-    table = layout.table(layout.gold_schema, summary_table)
-    # Materialize into one small file: the summary has one row per table.
-    write_table(summary.coalesce(1), table, layout.table_path(layout.gold_schema, summary_table))
-    spark.catalog.refreshTable(table)
-    return spark.read.table(table)
+    rows, sources = [], {}
+    for spec in specs:
+        gold = gold_target(layout, spec).table
+        version = gold.declare(spark)
+        table = spark.read.table(gold.name)
+        counted = id_column if id_column in table.columns else spec.keys[0]
+        if counted == spec.keys[0]:
+            rows.append((version.rows, version.ids, gold.name))
+        else:
+            rows.append(tuple(table_stats(table, gold.name, counted).first()))
+        sources[f"{gold.name} by {counted}"] = version.number
+    summary = summary_versions(layout, summary_table)
+    stored = summary.declare(spark)
+    if stored is None or stored.sources != sources:
+        summary.replace(spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1), sources)
+    return spark.read.table(summary.name)
+
+
+def summary_versions(layout: Layout, summary_table: str = SUMMARY_TABLE) -> VersionedTable:
+    """The versions of the gold summary."""
+    return VersionedTable(
+        layout.table(layout.gold_schema, summary_table), layout.table_path(layout.gold_schema, summary_table))
+
+
+def versioned_tables(layout: Layout, specs: Sequence[FeedSpec]) -> list[VersionedTable]:
+    """Every table of these feeds whose refreshes leave old versions, and the summary."""
+    tables = [t for s in specs for t in (
+        simple_table(layout, s), gold_target(layout, s).table, gold_target(layout, s, s.history).table)]
+    return [*tables, summary_versions(layout)]
+
+
+def expire_versions(spark: SparkSession, layout: Layout, specs: Sequence[FeedSpec], keep: int = 3) -> list[str]:
+    """Remove all but the last ``keep`` versions of every table, sparing those that readers hold.
+
+    Returns files of earlier processes that can go too (see ``VersionedTable.expire``).
+    """
+    return [path for t in versioned_tables(layout, specs) if t.numbers(spark) for path in t.expire(spark, keep)]
 
 
 def refresh_all(
@@ -289,7 +409,8 @@ def refresh_all(
     other feeds finish, and the summary is only written when all succeed.
     """
     for spec in specs:
-        check_digest_bits(spec.hash_bits)
+        for bits in (spec.hash_bits, *spec.column_bits.values()):
+            check_digest_bits(bits)
     if len({s.feed for s in specs}) != len(specs):
         raise ValueError("each feed may appear only once")
     layout.create_schemas(spark)

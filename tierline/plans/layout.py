@@ -14,15 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-SESSION_CATALOG = "spark_catalog"
-
+from tierline.sources.folders import join_path
 
-def join_path(root: str, *parts: str) -> str:
-    """Join path parts with exactly one slash between them."""
-    out = root.rstrip("/")
-    for p in parts:
-        out = f"{out}/{p.strip('/')}"
-    return out
+SESSION_CATALOG = "spark_catalog"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -50,21 +44,18 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 class Layout:
     """Storage root plus the catalog and schema names of each layer.
 
-    ``catalog`` is the label written into qualified table names such as
-    ``summary_statistics_gold.table_name``; the tables themselves live in
-    the session catalog.
+    All tables are made in ``catalog``, which must exist already, and can be read by
+    their full names, ``<catalog>.<schema>.<table>``.
     """
 
     root: str
-    catalog: str = "test_catalog"
+    catalog: str = SESSION_CATALOG
     bronze_schema: str = "test_bronze_schema"
     silver_schema: str = "test_silver_schema"
     gold_schema: str = "test_gold_schema"
 
     def table(self, schema: str, name: str) -> str:
-        return f"{schema}.{name}"
-
-    def qualified(self, schema: str, name: str) -> str:
+        """Full name of a table."""
         return f"{self.catalog}.{schema}.{name}"
 
     def table_path(self, schema: str, name: str) -> str:
@@ -79,5 +70,7 @@ class Layout:
 
     def create_schemas(self, spark: SparkSession, *schemas: str) -> None:
         """Create layer schemas if missing; safe to repeat in every run."""
+        if self.catalog != SESSION_CATALOG and not spark.conf.get(f"spark.sql.catalog.{self.catalog}", None):
+            raise ValueError(f"there is no catalog {self.catalog!r} in this session")
         for s in schemas or (self.bronze_schema, self.silver_schema, self.gold_schema):
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{s}`")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.catalog}`.`{s}`")

@@ -67,14 +67,14 @@ def _reader_options(fmt: str, header: bool, extra: dict | None) -> dict:
 
 def read_files(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     fmt: str = "csv",
     header: bool = True,
     schema: StructType | str | None = None,
     infer_schema: bool = False,
     options: dict | None = None,
 ) -> DataFrame:
-    """Batch scan of every file in a folder.
+    """Batch scan of every file in a folder, or of the listed files.
 
     Without a schema or inference every CSV column is a string holding the
     text as landed. With a schema, headers are checked by name and bad
@@ -158,29 +158,6 @@ def save_schema(spark: SparkSession, schema: StructType, schema_path: str) -> No
     ).text(schema_path)
 
 
-def resolve_schema(
-    spark: SparkSession,
-    path: str,
-    schema_path: str,
-    fmt: str = "csv",
-    header: bool = True,
-    schema: StructType | None = None,
-    options: dict | None = None,
-) -> StructType:
-    """The folder's stream schema, fixed at the first run.
-
-    A schema saved earlier wins, so a later file cannot change the types of
-    a running job. Otherwise the supplied schema, or one inferred from the
-    files present, is saved and returned.
-    """
-    saved = load_schema(spark, schema_path)
-    if saved is not None:
-        return saved
-    resolved = schema if schema is not None else infer_schema(spark, path, fmt, header, options)
-    save_schema(spark, resolved, schema_path)
-    return resolved
-
-
 def stream_files(
     spark: SparkSession,
     path: str,

@@ -1,304 +1,218 @@
-"""Gold tables kept current by an incremental keyed upsert.
+"""Gold tables kept current by an incremental keyed merge.
 
 Open-source Spark has no ``MERGE`` for Parquet tables and a streaming frame
 rejects the ranking needed for "latest row per key", so each micro-batch is
 merged in ``foreachBatch``:
 
-1. the batch is reduced to one row per key and merged into the newest
-   complete snapshot of gold with ``merge_latest``;
-2. the result is written as a new snapshot (a new version): a Parquet
-   table bucketed and sorted by the keys, so the next merge reads it in
-   place and shuffles only the next batch. It is recorded in an
-   append-only manifest together with the micro-batch id;
-3. the gold view is pointed at the new snapshot.
-
-A replayed micro-batch (for instance after a crash between the snapshot
-write and the checkpoint commit) finds its batch id in the manifest and
-changes nothing; a crash before the manifest record simply redoes the
-batch from the same base. Readers resolve the view to one snapshot folder,
-which is never rewritten, so they always see a complete table. Because the
-reduction is associative, commutative and idempotent, gold equals the same
-rule applied once to all rows, whatever the batching, order or replays.
-
-Storage under the gold path::
-
-    epochs/                 append-only log of rebuilds (epoch numbers)
-    complete/               append-only log of finished rebuilds (epoch numbers)
-    e<epoch>/manifest/      version, batch id, folder, buckets, schema; append-only
-    e<epoch>/snapshots/v<version>-<attempt>/   one complete bucketed Parquet table each
-
-A rebuild starts a new epoch with a fresh checkpoint, so the new stream
-re-reads every silver row exactly once; older epochs stay untouched. Readers
-keep the last complete epoch's table until that stream has come to its end, also
-when it stops on the way and a later run finishes it.
+1. the batch is reduced to one row per key, which tells the buckets it touches;
+2. those buckets of the newest version are read in place, merged with the
+   batch and written anew. All other buckets keep their files;
+3. the new version is recorded, with the micro-batch's id, in one manifest file,
+   and the gold view is pointed at it (see ``tierline.sources.versions``).
+
+A replayed micro-batch (for instance after a crash between the write and the
+checkpoint commit) is known by its id and changes nothing; a crash before the
+manifest simply redoes the batch from the same version. Readers always see one
+complete version. Because the reduction is associative, commutative and
+idempotent, gold equals the same rule applied once to all rows, whatever the
+batching, order or replays.
+
+A rebuild starts a new epoch with a fresh checkpoint, so the stream re-reads every
+silver row exactly once. Readers keep the table from before it until that stream
+has come to its end, also when it stops on the way and a later run finishes it.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-from tierline.operators.upsert import merge_latest
-from tierline.plans.layout import join_path
-from tierline.streaming.layers import run_to_end
+from tierline.operators.changes import compare_states
+from tierline.operators.upsert import latest_by_key, merge_latest
+from tierline.sources.folders import children, exists, join_path, own, read_text, write_text
+from tierline.sources.versions import Version, VersionedTable, bucket_of
+from tierline.streaming.layers import point_table, run_to_end
 
-_MANIFEST_SCHEMA = "version bigint, batch_id bigint, snapshot string, buckets int, schema string"
-_EPOCH_SCHEMA = "epoch bigint"
 
+@dataclass(frozen=True)
+class Merge:
+    """How a batch of changes is folded into the rows that gold holds.
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolve now so a missing folder fails here
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    ``reduce`` shrinks a batch to what the fold needs, keeping the keys;
+    ``fold(current, changes)`` returns the new rows of the touched buckets. Gold has
+    the source's columns unless a ``schema`` is given.
+    """
 
+    reduce: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame, DataFrame], DataFrame]
+    schema: StructType | None = None
 
-@dataclass(frozen=True)
-class Snapshot:
-    version: int
-    path: str
-    buckets: int
-    schema: str
+
+def keep_latest(keys: Sequence[str], sequence: str, tie_breakers: Sequence[str] = ()) -> Merge:
+    """One row for each key: the latest by ``sequence``."""
+    return Merge(
+        lambda batch: latest_by_key(batch, keys, sequence, tie_breakers),
+        lambda current, changes: merge_latest(current, changes, keys, sequence, tie_breakers),
+    )
 
 
 @dataclass(frozen=True)
 class GoldTarget:
-    """A gold table: catalog view name, storage path and checkpoint root.
+    """A gold table: catalog name, storage path, keys and checkpoint root.
 
-    The snapshots of an epoch have ``buckets`` buckets, by default as many as
-    ``spark.sql.shuffle.partitions`` when its first snapshot is written. With fewer
-    buckets than shuffle partitions Spark may shuffle gold in a merge.
+    An epoch has ``buckets`` buckets, by default as many as
+    ``spark.sql.shuffle.partitions`` when it starts. With a ``change_log`` (the name
+    of a table) every merge also stores the rows that it changed there.
     """
 
     name: str
     path: str
+    keys: tuple[str, ...]
     checkpoint_root: str
-    comment: str = "gold table"
     buckets: int | None = None
+    change_log: str | None = None
 
-    # -- epochs ---------------------------------------------------------
-    def _last_logged(self, spark: SparkSession, log: str) -> int:
-        epochs = _read_or_none(spark, join_path(self.path, log))
-        value = None if epochs is None else epochs.agg(F.max("epoch")).first()[0]
-        return int(value) if value is not None else 0
-
-    def _log(self, spark: SparkSession, log: str, epoch: int) -> None:
-        row = spark.createDataFrame([(epoch,)], _EPOCH_SCHEMA).coalesce(1)
-        row.write.mode("append").parquet(join_path(self.path, log))
-
-    def epoch(self, spark: SparkSession) -> int:
-        return self._last_logged(spark, "epochs")
-
-    def start_new_epoch(self, spark: SparkSession) -> int:
-        """Abandon the current snapshots and checkpoint; the next run rebuilds."""
-        nxt = self.epoch(spark) + 1
-        self._log(spark, "epochs", nxt)
-        return nxt
-
-    def finish_rebuild(self, spark: SparkSession, manifest: "Manifest", keys: Sequence[str]) -> None:
-        """Show a rebuilt table that readers could not see so far."""
-        self._log(spark, "complete", manifest.epoch)
-        manifest.hidden = False
-        self._point_view(spark, manifest, manifest.latest(), keys)
-
-    def _epoch_path(self, epoch: int, *parts: str) -> str:
-        return join_path(self.path, f"e{epoch}", *parts)
+    @property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.name, self.path)
 
     def checkpoint(self, epoch: int) -> str:
-        return join_path(self.checkpoint_root, f"e{epoch}")
-
-    # -- snapshots ------------------------------------------------------
-    def manifest(self, spark: SparkSession, epoch: int | None = None) -> "Manifest":
-        """The epoch's manifest: one short row per snapshot, read once."""
-        epoch = self.epoch(spark) if epoch is None else epoch
-        df = _read_or_none(spark, self._epoch_path(epoch, "manifest"))
-        cols = ("version", "batch_id", "snapshot", "buckets", "schema")
-        rows = [] if df is None else [tuple(r) for r in df.select(*cols).collect()]
-        return Manifest(epoch, rows)
-
-    def current(self, spark: SparkSession, epoch: int | None = None) -> Snapshot | None:
-        """The newest complete snapshot of an epoch (default: the current one)."""
-        return self.manifest(spark, epoch).latest()
-
-    def _table(self, epoch: int, path: str) -> str:
-        """Catalog name of a snapshot, unique per write attempt.
-
-        Taken from the write-once folder name, so a name is never reused for
-        other files and no relation cached under an old name can resolve to
-        the wrong data.
-        """
-        folder = path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-        return f"{self.name}__e{epoch}{folder}"
-
-    def _register(self, spark: SparkSession, epoch: int, snap: Snapshot, keys: Sequence[str]) -> str:
-        """Catalog entry of a snapshot, re-created from the manifest if missing."""
-        table = self._table(epoch, snap.path)
-        if not spark.catalog.tableExists(table):
-            schema = StructType.fromJson(json.loads(snap.schema))
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            cols = ", ".join(f"`{k}`" for k in keys)
-            location = snap.path.replace("'", "\\'")
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-                f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {snap.buckets} BUCKETS LOCATION '{location}'"
-            )
-        return table
-
-    def read(self, spark: SparkSession, snap: Snapshot, keys: Sequence[str], epoch: int | None = None) -> DataFrame:
-        """One snapshot as a bucketed table (registered again if needed)."""
-        epoch = self.epoch(spark) if epoch is None else epoch
-        return spark.read.table(self._register(spark, epoch, snap, keys))
-
-    def _write(
-        self, spark: SparkSession, df: DataFrame, manifest: "Manifest", version: int,
-        batch_id: int | None, keys: Sequence[str], buckets: int,
-    ) -> Snapshot:
-        # Every attempt writes a folder (and catalog name) of its own, so a
-        # folder is written once and never replaced; the manifest names the
-        # one that counts.
-        path = self._epoch_path(manifest.epoch, "snapshots", f"v{version}-{uuid.uuid4().hex[:12]}")
-        table = self._table(manifest.epoch, path)
-        (
-            df.write.mode("errorifexists").format("parquet").option("path", path)
-            .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
-        )
-        snap = Snapshot(version, path, buckets, df.schema.json())
-        spark.createDataFrame(
-            [(version, batch_id, path, buckets, snap.schema)], _MANIFEST_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(self._epoch_path(manifest.epoch, "manifest"))
-        manifest.rows.append((version, batch_id, path, buckets, snap.schema))
-        return snap
-
-    def _point_view(
-        self, spark: SparkSession, manifest: "Manifest", snap: Snapshot, keys: Sequence[str]
-    ) -> None:
-        epoch = manifest.epoch
-        table = self._register(spark, epoch, snap, keys)
-        if spark.catalog.tableExists(self.name):
-            # One catalog update; CREATE OR REPLACE would drop the view first
-            # and let a concurrent reader find no table at all.
-            spark.sql(f"ALTER VIEW {self.name} AS SELECT * FROM {table}")
-        else:
-            comment = self.comment.replace("'", "")
-            spark.sql(f"CREATE VIEW {self.name} COMMENT '{comment}' AS SELECT * FROM {table}")
-        # Keep the previous version registered for readers still planning
-        # against it; drop the catalog entry (not the files) of older ones.
-        for version, _, path, _, _ in manifest.rows:
-            older = self._table(epoch, path)
-            if version <= snap.version - 2 and spark.catalog.tableExists(older):
-                spark.sql(f"DROP TABLE {older}")
-
-    def _bucket_count(self, spark: SparkSession) -> int:
-        return int(self.buckets or spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-    def declare(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> "Manifest":
-        """Register the view; before any data it shows an empty table.
-
-        Safe to call in every run and in a new process: it re-registers the
-        newest snapshot and points the view at it. During a rebuild that is
-        the newest snapshot of the last complete epoch.
-        """
-        manifest = self.manifest(spark)
-        latest = manifest.latest()
-        if latest is None:
-            empty = spark.createDataFrame([], schema)
-            latest = self._write(spark, empty, manifest, 0, None, keys, self._bucket_count(spark))
-        complete = self._last_logged(spark, "complete")
-        before = self.manifest(spark, complete) if complete < manifest.epoch else None
-        manifest.hidden = before is not None and before.latest() is not None
-        if not manifest.hidden:
-            self._point_view(spark, manifest, latest, keys)
-        elif not spark.catalog.tableExists(self.name):
-            self._point_view(spark, before, before.latest(), keys)
-        return manifest
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        sequence: str,
-        tie_breakers: Sequence[str] = (),
-        batch_id: int | None = None,
-        manifest: "Manifest | None" = None,
-    ) -> Snapshot | None:
-        """Fold a frame of changes into a new snapshot and point the view at it.
-
-        With a ``batch_id`` already recorded this is a replay and nothing
-        happens. Without one (an ad-hoc merge) a new version is always made.
-        ``manifest`` is the in-memory manifest of the single writer; it is
-        read from storage when not given. During a rebuild the view stays as it
-        is until ``finish_rebuild``.
+        return join_path(self.checkpoint_root, f"epoch-{epoch}")
+
+    def start_new_epoch(self, spark: SparkSession) -> None:
+        """The next run merges the whole source again, into a table of its own."""
+        newest = self.table.newest(spark)
+        if newest is not None:
+            self.table.commit(spark, replace(
+                newest, number=newest.number + 1, parts={}, buckets=self.buckets or newest.buckets,
+                epoch=newest.epoch + 1, batch=None, visible=False))
+
+    def declare(self, spark: SparkSession, schema: StructType) -> Version:
+        """Register the view and return the version to merge into; before any data it is empty."""
+        current, newest = self.table.declare(spark), self.table.newest(spark)
+        if newest is not None and (newest.parts or newest.schema == schema.json()):
+            return newest
+        return self.table.commit(spark, Version(
+            number=newest.number + 1 if newest else 1,
+            schema=schema.json(),
+            keys=tuple(self.keys),
+            buckets=int(self.buckets or spark.conf.get("spark.sql.shuffle.partitions", "200")),
+            epoch=newest.epoch if newest else 0,
+            visible=current is None or newest.visible,
+        ))
+
+    def merge(self, changes: DataFrame, how: Merge, batch_id: int | None = None) -> Version | None:
+        """Fold a frame of changes into the table.
+
+        With the id of a micro-batch that is already merged, nothing happens.
         """
         spark = changes.sparkSession
-        manifest = manifest if manifest is not None else self.declare(spark, changes.schema, keys)
-        if batch_id is not None and manifest.has_batch(batch_id):
+        base = self.table.newest(spark)
+        if batch_id is not None and base.batch is not None and batch_id <= base.batch:
             return None
-        base = manifest.latest()
-        current = spark.read.table(self._register(spark, manifest.epoch, base, keys))
-        merged = merge_latest(current, changes, keys, sequence, tie_breakers)
-        snap = self._write(spark, merged, manifest, base.version + 1, batch_id, keys, base.buckets)
-        if not manifest.hidden:
-            self._point_view(spark, manifest, snap, keys)
-        return snap
-
-
-@dataclass
-class Manifest:
-    """Snapshots of one epoch: (version, batch id or None, folder, buckets, schema) rows.
-
-    ``hidden`` while a rebuild is under way and readers keep the table before it.
-    """
-
-    epoch: int
-    rows: list[tuple]
-    hidden: bool = False
-
-    def latest(self) -> Snapshot | None:
-        if not self.rows:
-            return None
-        version, _, path, buckets, schema = max(self.rows, key=lambda r: r[0])
-        return Snapshot(int(version), path, int(buckets), schema)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return any(r[1] == batch_id for r in self.rows)
-
-
-def upsert_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    target: GoldTarget,
-    keys: Sequence[str],
-    sequence: str,
-    tie_breakers: Sequence[str] = (),
-    name: str | None = None,
-) -> None:
+        # The batch is read once: its reduced rows serve both the search for
+        # buckets and the merge. Lost blocks are computed again.
+        reduced = how.reduce(changes).persist()
+        try:
+            # At most one short row for each bucket.
+            rows = reduced.select(bucket_of(base.keys, base.buckets).alias("b")).distinct().collect()
+            touched = sorted(r.b for r in rows)
+            if not touched:
+                return None
+            # As many partitions as buckets, so that the stored side isn't shuffled.
+            keyed = reduced.repartition(base.buckets, *[F.col(f"`{k}`") for k in base.keys])
+            merged = how.fold(self.table.read(spark, base, touched), keyed)
+            version = self.table.write_buckets(merged, base, touched)
+        finally:
+            reduced.unpersist()
+        return self.table.commit(spark, replace(version, batch=base.batch if batch_id is None else batch_id))
+
+    # -- change log ---------------------------------------------------------
+    def _last_refresh(self, spark: SparkSession) -> tuple[int, int]:
+        """The last refresh that came to its end, and the version it left."""
+        folder = join_path(self.path, "refreshes")
+        done = [int(n) for n in children(spark, folder) if not n.startswith(".")]
+        return (max(done), int(read_text(spark, join_path(folder, str(max(done)))))) if done else (0, 0)
+
+    def log_folder(self, epoch: int) -> str:
+        return join_path(self.path, "changes", f"epoch-{epoch}")
+
+    def open_log(self, spark: SparkSession, epoch: int, schema: StructType) -> DataFrame:
+        """The change log: refresh, version, change and the row. A rebuild starts it anew."""
+        folder = self.log_folder(epoch)
+        if not exists(spark, folder):
+            own(folder)
+        log = StructType.fromDDL("refresh int, version bigint, change string")
+        point_table(spark, self.change_log, folder, StructType([*log.fields, *schema.fields]))
+        return spark.read.table(self.change_log)
+
+    def log_changes(self, spark: SparkSession, version: Version) -> None:
+        """Append what ``version`` changed for readers to the log, once.
+
+        Only buckets with new files are compared, and read in place. A replay finds
+        the version's mark, or its rows if the process ended before the mark.
+        """
+        mark = join_path(self.path, "logged", str(version.number))
+        if not version.visible or exists(spark, mark):
+            return
+        after = self.table.read(spark, version)
+        log = self.open_log(spark, version.epoch, after.schema)
+        if log.where(F.col("version") == version.number).isEmpty():
+            before = self.table.current(spark, before=version.number)
+            if before is not None and before.epoch != version.epoch:
+                before = None
+            changes = version_changes(spark, self.table, before, version).where("change != 'unchanged'")
+            refresh = self._last_refresh(spark)[0] + 1
+            changes.select(
+                F.lit(refresh).alias("refresh"), F.lit(version.number).cast("long").alias("version"), "change", *after.columns,
+            ).write.mode("append").parquet(self.log_folder(version.epoch))
+            spark.catalog.refreshTable(self.change_log)
+        write_text(spark, mark, "")
+
+    def finish(self, spark: SparkSession) -> None:
+        """Show a rebuilt table that readers could not see so far, and end the refresh in the log."""
+        newest = self.table.newest(spark)
+        if not newest.visible:
+            newest = self.table.commit(spark, replace(newest, number=newest.number + 1, visible=True))
+        if self.change_log:
+            self.log_changes(spark, newest)
+            refresh, version = self._last_refresh(spark)
+            if version < newest.number:
+                write_text(spark, join_path(self.path, "refreshes", str(refresh + 1)), str(newest.number))
+
+
+def version_changes(spark: SparkSession, table: VersionedTable, before: Version | None, after: Version) -> DataFrame:
+    """``change`` and the row for every key in a bucket whose files differ between two versions."""
+    new = after.changed_buckets(before)
+    if before is None:
+        rows = table.read(spark, after, new)
+        return compare_states(rows.limit(0), rows, after.keys)
+    if before.buckets != after.buckets:
+        return compare_states(table.read(spark, before), table.read(spark, after), after.keys)
+    return compare_states(table.read(spark, before, new), table.read(spark, after, new), after.keys)
+
+
+def upsert_stream(spark: SparkSession, source: DataFrame, target: GoldTarget, how: Merge) -> None:
     """Merge everything new in a streaming ``source`` into ``target``.
 
     A rebuilt target is shown once the whole source has been merged.
     """
-    manifest = target.declare(spark, source.schema, keys)
+    base = target.declare(spark, source.schema if how.schema is None else how.schema)
+    if target.change_log:
+        target.log_changes(spark, base)  # in case the last process ended before it could
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, keys, sequence, tie_breakers, batch_id=batch_id, manifest=manifest)
+        version = target.merge(batch, how, batch_id)
+        if version is not None and target.change_log:
+            target.log_changes(batch.sparkSession, version)
 
-    writer = (
+    run_to_end(
         source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", target.checkpoint(manifest.epoch))
-        .trigger(availableNow=True)
+        .option("checkpointLocation", target.checkpoint(base.epoch))
+        .trigger(availableNow=True).start()
     )
-    if name:
-        writer = writer.queryName(name)
-    run_to_end(writer.start())
-    if manifest.hidden:
-        target.finish_rebuild(spark, manifest, keys)
+    target.finish(spark)

@@ -11,7 +11,7 @@ fails (a malformed value, a wrong header) leaves the table unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -89,6 +89,17 @@ def check_location(spark: SparkSession, table: str, path: str) -> None:
         raise ValueError(f"table {table} is registered at {location}, not at {path}")
 
 
+def point_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    """Register ``table`` at ``path``, in place of any other location it had; files stay."""
+    location = table_location(spark, table)
+    if location is not None and _same_path(location, path):
+        return
+    columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{quoted}'")
+
+
 def bronze_frame(
     spark: SparkSession,
     source_path: str,
@@ -108,6 +119,7 @@ def silver_frame(
     drop: Sequence[str] = ("nonsense_column",),
     sensitive: Sequence[str] = ("personal_email", "personal_address", "person_surname"),
     bits: int = 256,
+    column_bits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Drop junk, lower-case names, then hash personal columns.
 
@@ -117,5 +129,5 @@ def silver_frame(
     return (
         bronze.transform(lambda df: drop_columns(df, drop))
         .transform(lowercase_names)
-        .transform(lambda df: hash_columns(df, sensitive, bits))
+        .transform(lambda df: hash_columns(df, sensitive, bits, column_bits))
     )
