@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import decontaminate, infilling, language_model, languages, licences, near_duplicates, packing, repeated_text, secrets, toxicity, vectors
+from tierline.llm import decontaminate, infilling, language_model, languages, licences, near_duplicates, near_vectors, packing, repeated_text, secrets, toxicity, vectors
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def find_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's fill-in-the-middle text and of the text restored from it."""
     return infilling.check_round_trip(infilling.cut_pieces(_table(spark, sf_dir, "documents")))
+
+
+def join_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return near_vectors.join_near_vectors(_table(spark, sf_dir, "embeddings"))
