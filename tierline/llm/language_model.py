@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.attention import SCORED, Attention, Steps, untrained
-from tierline.llm.packing import WordTokenizer, narrow, widen
+from tierline.llm.packing import ENCODED_BYTES, WordTokenizer, narrow, widen
 from tierline.llm.storage import stored
 from tierline.llm.texts import WHITE_SPACE, blocks, text_bytes
 
@@ -83,7 +83,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_file)
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=ENCODED_BYTES):
             ids, ends = tokenizer.encode(batch.column("text"))
             packed = [narrow(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield batch.append_column("ids", pa.array(packed, pa.binary()))

@@ -27,9 +27,13 @@ from pyspark.sql import functions as F
 from tierline.llm.storage import stored
 from tierline.llm.texts import CASED_WORDS, blocks, text_bytes
 
-#: Encoded words and pieces that a task remembers before it starts anew.
-KEPT_WORDS = 1_000_000
+#: Memory for encoded words and pieces; a task that has filled it starts anew.
+KEPT_BYTES = 160 << 20
+#: What a remembered word takes beside its characters and ids: two objects and a place in the dictionary.
+WORD_BYTES = 200
 QUEUE_BYTES = 12 << 20
+#: Text that is encoded at once; splitting it takes many times its size.
+ENCODED_BYTES = 2 << 20
 #: Latin, Greek, Cyrillic and common punctuation, which all Unicode tables know alike.
 USUAL = re.compile("[\\0-\u052f\u2010-\u205e]*")
 
@@ -76,12 +80,14 @@ class WordTokenizer:
         self.byte_level = ByteLevel()
         self.known: dict[str, bytes] = {}
         self.words: dict[bytes, bytes] = {}
+        self.kept = 0
 
     def _piece(self, piece: str) -> bytes:
         found = self.known.get(piece)
         if found is None:
             plain = piece if piece.isascii() and piece.isprintable() else "".join(map(self.byte_level.__getitem__, piece))
             found = self.known[piece] = array("I", [t.id for t in self.tokenize(plain)]).tobytes()
+            self.kept += len(plain) + len(found) + WORD_BYTES
         return found
 
     def _whole(self, word: str) -> bytes:
@@ -103,8 +109,6 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, and each text's offsets in them."""
-        if len(self.known) + len(self.words) > KEPT_WORDS:
-            self.known, self.words = {}, {}
         data, ends = text_bytes(column)
         starts, stops, ends = CASED_WORDS.split(data, ends)
         _, first, number = np.unique(CASED_WORDS.hashes(data, starts, stops), return_index=True, return_inverse=True)
@@ -114,6 +118,11 @@ class WordTokenizer:
             found = known.get(raw)
             if found is None:
                 found = known[raw] = self._new_word(raw)
+                self.kept += len(raw) + len(found) + WORD_BYTES
+                if self.kept > KEPT_BYTES:
+                    self.known.clear()
+                    known.clear()
+                    self.kept = 0
             words.append(found)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
         ids = np.frombuffer(b"".join(words), np.uint32)
@@ -136,7 +145,7 @@ def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int, added_tokens
         for number, batch in enumerate(blocks(batches, limit=QUEUE_BYTES)):
             part = (TaskContext.get().partitionId() << 32) + number
             queues: dict[str | None, tuple[list[int], list[np.ndarray]]] = {}
-            for piece in blocks(iter([batch])):
+            for piece in blocks(iter([batch]), limit=ENCODED_BYTES):
                 ids, ends = tokenizer.encode(piece.column("text"))
                 rows = zip(piece.column("doc_id").to_pylist(), piece.column("source").to_pylist(), ends[:-1], ends[1:], strict=True)
                 for doc_id, source, a, b in rows:
