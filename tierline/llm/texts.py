@@ -38,6 +38,8 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    # Spark's Python workers go on to other tasks and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
