@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tierline.llm.attention import SCORED, Attention, Steps, untrained
 from tierline.llm.packing import ENCODED_BYTES, WordTokenizer, narrow, widen
 from tierline.llm.storage import stored
-from tierline.llm.texts import WHITE_SPACE, blocks, text_bytes
+from tierline.llm.texts import WHITE_SPACE, blocks, release_memory, text_bytes
 
 #: Words whose counts every task holds (16 bytes each).
 MOST_WORDS = 500_000
@@ -87,6 +87,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             ids, ends = tokenizer.encode(batch.column("text"))
             packed = [narrow(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield batch.append_column("ids", pa.array(packed, pa.binary()))
+        tokenizer.forget()
+        release_memory()
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, text string, ids binary"), "subwords")

@@ -26,6 +26,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark's Python workers go on to other tasks and would keep it: Arrow its own,
+    the C library (behind Arrow's system pool) that of numpy and Python.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches holding at most ``limit`` bytes of text, or one row."""
     for batch in batches:
@@ -38,8 +48,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
-    # Spark's Python workers go on to other tasks and would keep what Arrow has freed.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
