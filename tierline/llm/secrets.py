@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tierline.llm.texts import freeing_memory
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
 )
@@ -25,8 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "random")
 
-#: Runs long enough for the token test, and how tiktoken vocabularies split text.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Runs for the token test, and how tiktoken vocabularies split text.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]+")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Hexadecimal digests of usual lengths (MD5 to SHA-512), UUIDs, and plain numbers.
@@ -39,6 +41,9 @@ NO_SECRET = re.compile(
 #: Runs without digits have to be shortened worse than others, to spare long words,
 #: and hold more kinds of letters than sequences of bases or laughter do.
 STRICTER, LEAST_KINDS = 0.9, 8
+#: Runs as short as single words must mix capitals and small letters, too, if they
+#: have no digits; and dates or words joined by signs are told by their short parts.
+LONGEST_WORD, LEAST_PART = 19, 8
 ALPHABET = "abcdefgh"
 BETWEEN_WORDS = re.compile("[+/_=-]+")
 
@@ -66,18 +71,23 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def random_spans(text: str, vocabulary, max_chars_per_token: float) -> list[Span]:
+def random_spans(text: str, vocabulary, max_chars_per_token: float, least_chars: int) -> list[Span]:
     """Runs that take many tokens for their length, with or without digits."""
     found: list[Span] = []
     for m in CANDIDATE.finditer(text):
         run = m[0]
-        if NO_SECRET.fullmatch(run):
+        if len(run) < least_chars or NO_SECRET.fullmatch(run):
+            continue
+        short = len(run) <= LONGEST_WORD
+        if short and max(map(len, BETWEEN_WORDS.split(run))) < LEAST_PART:
             continue
         most = max_chars_per_token
         if not any(c.isdigit() for c in run):
             lower = run.lower()
             if len(set(lower)) < LEAST_KINDS or ALPHABET in lower:
                 continue
+            if short and (run[1:].islower() or run.isupper()):
+                continue
             most *= STRICTER
             # the vocabulary knows few words in capitals or behind a sign
             run = BETWEEN_WORDS.sub(" ", lower if run.isupper() else run)
@@ -98,12 +108,13 @@ def _vocabulary_file(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def scan_secrets(docs: DataFrame, tokenizer_dir: str | None = None, max_chars_per_token: float = 2.2) -> DataFrame:
+def scan_secrets(docs: DataFrame, tokenizer_dir: str | None = None, max_chars_per_token: float = 2.2, least_chars: int = 16) -> DataFrame:
     """One row per row of ``docs``: counts by kind and all spans.
 
     Returns doc_id, n_assign, n_access, n_hex, n_random, base_sha256 (of the
     pattern spans, written kind:start:end in text order) and spans (all of them).
-    Null and empty texts have no spans. ``tokenizer_dir`` holds
+    Null and empty texts have no spans, and long ones are scanned whole. The token test
+    takes runs of ``least_chars`` characters or more. ``tokenizer_dir`` holds
     byte_bpe_50k.tiktoken on every executor (default: TOKENIZER_DIR).
     """
 
@@ -115,7 +126,7 @@ def scan_secrets(docs: DataFrame, tokenizer_dir: str | None = None, max_chars_pe
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 base = pattern_spans(text)
-                found = base + random_spans(text, vocabulary, max_chars_per_token)
+                found = base + random_spans(text, vocabulary, max_chars_per_token, least_chars)
                 for kind in KINDS:
                     counts[kind].append(sum(s[0] == kind for s in found))
                 digests.append(hashlib.sha256(_joined(_in_order(base)).encode()).hexdigest())
@@ -127,13 +138,17 @@ def scan_secrets(docs: DataFrame, tokenizer_dir: str | None = None, max_chars_pe
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        scan,
+        freeing_memory(scan),
         f"doc_id {key}, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string",
     )
 
 
 def redact_secrets(
-    docs: DataFrame, tokenizer_dir: str | None = None, max_chars_per_token: float = 2.2, mark: str = "[secret]"
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    max_chars_per_token: float = 2.2,
+    mark: str = "[secret]",
+    least_chars: int = 16,
 ) -> DataFrame:
     """``docs`` with every secret span of ``text`` replaced by ``mark``.
 
@@ -143,7 +158,7 @@ def redact_secrets(
     place = docs.columns.index("text")
 
     def clean(text: str | None, vocabulary) -> str | None:
-        spans = sorted((s[1:] for s in pattern_spans(text or "") + random_spans(text or "", vocabulary, max_chars_per_token)))
+        spans = sorted((s[1:] for s in pattern_spans(text or "") + random_spans(text or "", vocabulary, max_chars_per_token, least_chars)))
         if not spans:
             return text
         parts, at = [], 0
@@ -159,4 +174,4 @@ def redact_secrets(
             texts = pa.array([clean(t.as_py(), vocabulary) for t in batch.column(place)], batch.schema.field(place).type)
             yield batch.set_column(place, batch.schema.field(place), texts)
 
-    return docs.mapInArrow(redact, docs.schema)
+    return docs.mapInArrow(freeing_memory(redact), docs.schema)
