@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tierline.llm.jobs import identify_languages as job
-from tierline.llm.languages import identify_languages, learn_dictionaries
+from tierline.llm.languages import equal_shares, identify_languages, learn_dictionaries
 
 
 def test_held_out_documents(spark, sf001):
@@ -32,7 +32,29 @@ def test_nothing_to_learn_from(odd_documents, no_documents):
     assert {r.lang_pred for r in identify_languages(odd_documents, {}).collect()} == {"und"}
 
 
-def test_mixed_noise_is_rejected(spark, documents):
-    texts = [("same " * 5 + "zqx " * 60,), ("The weather was fine and they walked along the river until the evening came. " * 3,)]
-    found = identify_languages(spark.createDataFrame(texts, "text string"), learn_dictionaries(documents)).collect()
-    assert (found[1].lang_pred, found[1].rejected) == ("en", False)
+def test_languages_without_dictionary_are_rejected(spark, sf001):
+    """Known languages are kept, short texts included; the texts are made up for the test."""
+    texts = [
+        "Suomen kieltä puhuvat pääosin suomalaiset, ja se on toinen maan virallisista kielistä. Sitä puhuu "
+        "äidinkielenään noin viisi miljoonaa ihmistä, ja kirjakieli syntyi vasta kun piispa kirjoitti aapisen.",
+        "Język polski jest językiem urzędowym w kraju, a posługuje się nim około czterdziestu milionów osób. "
+        "Alfabet składa się z trzydziestu dwóch liter, a pisownia opiera się na wymowie oraz tradycji.",
+        "The weather was fine and they walked along the river until the evening came. " * 3,
+        "The weather was fine.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dictionaries = learn_dictionaries(spark.read.parquet(f"{sf001}/documents.parquet"))
+    found = {r.doc_id: r for r in identify_languages(docs, dictionaries).collect()}
+    assert [found[n].rejected for n in range(4)] == [True, True, False, False]
+    assert found[2].lang_pred == "en"
+
+
+def test_known_languages_are_kept(documents):
+    found = identify_languages(documents, learn_dictionaries(documents)).where("lang_pred != 'und'")
+    assert found.where("rejected").count() <= 0.01 * found.count()
+
+
+def test_every_sampled_text_teaches():
+    assert equal_shares(["a" * 100, "bb", "", "c" * 100], 23) == b"a" * 10 + b"bb " + b"c" * 10
+    assert equal_shares(["one", "two"], 100) == b"one two "
+    assert equal_shares([], 100) == b""

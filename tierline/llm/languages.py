@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.llm.texts import freeing_memory
+
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 PIECE_CHARS = 2048
@@ -25,8 +27,9 @@ DICTIONARY_BYTES = 28_000
 #: Ends every text: zstandard stores blocks as they are that it can't shorten at
 #: all, which would hide the few matches of a short text.
 PADDING = " " * 64
-#: Shorter texts leave margins of a few bytes, too little to reject them for.
-LEAST_LETTERS = 100
+#: Sizes are whole bytes, so a margin can come out this much too narrow; it
+#: matters for short texts only.
+ROUNDING_BYTES = 3
 
 
 def letters_only(text: str | None) -> str:
@@ -34,14 +37,28 @@ def letters_only(text: str | None) -> str:
     return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
+def equal_shares(texts: list[str], size: int) -> bytes:
+    """At most ``size`` bytes of all texts, as evenly as their lengths allow."""
+    parts = [t.encode() + b" " for t in texts if t]
+    share, left = 0, size
+    for place, length in enumerate(sorted(map(len, parts))):
+        share = left // (len(parts) - place)
+        if length > share:
+            break
+        left -= length
+        share = length
+    return b"".join(p[:share] for p in parts)
+
+
 def learn_dictionaries(
-    labelled: DataFrame, texts_per_language: int = 150, text_chars: int = 1200
+    labelled: DataFrame, texts_per_language: int = 150
 ) -> dict[str, bytes]:
     """One raw-content dictionary per value of ``lang``.
 
     ``labelled`` has doc_id, text and lang; rows without text or language teach
-    nothing. The sample is bounded: ``texts_per_language`` documents (those with
-    the smallest id hash) give their first ``text_chars`` letters each. Languages
+    nothing. The sample is bounded: of ``texts_per_language`` documents (those with
+    the smallest id hash) each gives an equal share of the dictionary, from anywhere
+    in its text; what short ones leave goes to the others. Languages
     of more labelled documents come first, which settles ties between them.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -54,18 +71,21 @@ def learn_dictionaries(
         .select("doc_id")
         .collect()
     ]
+    # The longest piece that a text can be asked for, as some of it is no letters.
+    spare = F.greatest(F.length("text") - PIECE_CHARS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id"), spare).cast("int") + 1
     rows = (
         known.where(F.col("doc_id").isin(chosen))
-        .select("lang", "doc_id", F.substring("text", 1, 2 * text_chars).alias("text"))
+        .select("lang", "doc_id", F.col("text").substr(start, F.lit(PIECE_CHARS)).alias("text"))
         .collect()
     )
     texts: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
-        texts.setdefault(r.lang, []).append(letters_only(r.text)[:text_chars])
-    found = {lang: " ".join(t for t in parts if t).encode() for lang, parts in texts.items()}
+        texts.setdefault(r.lang, []).append(letters_only(r.text))
+    found = {lang: equal_shares(parts, DICTIONARY_BYTES) for lang, parts in texts.items()}
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     first = sorted(found, key=lambda lang: (-sizes[lang], lang))
-    return {lang: found[lang][:DICTIONARY_BYTES] for lang in first if len(found[lang]) >= 8}
+    return {lang: found[lang] for lang in first if len(found[lang]) >= 8}
 
 
 class Classifier:
@@ -93,17 +113,18 @@ class Classifier:
         pieces = [padded[i : i + PIECE_CHARS].encode() for i in range(0, len(padded), PIECE_CHARS)]
         sizes = [sum(len(c.compress(p)) for p in pieces) for c in self.compressors.values()]
         best, *others = sorted(sizes)
-        narrow = len(plain) >= LEAST_LETTERS and bool(others) and others[0] < best * (1 + min_margin)
+        narrow = bool(others) and others[0] - best + ROUNDING_BYTES < best * min_margin
         share = 1.0 / sum(math.exp(max(best - s, -700)) for s in sizes)
         return list(self.compressors)[sizes.index(best)], share, narrow
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.002) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.04) -> DataFrame:
     """Every row of ``docs`` with lang_pred, score and rejected added.
 
     Texts that are null, empty or without letters get ``und`` and score 0; ties
     go to the first dictionary. ``rejected`` marks those and texts for which
-    the second language needs less than ``min_margin`` more bytes. Without any
+    the second language needs less than ``min_margin`` more bytes: most texts in a
+    language that no dictionary covers, and many that mix two in equal parts. Without any
     dictionary, texts with letters are ``und`` too, but not rejected. Columns of those three names
     in ``docs`` are replaced; repeated rows are judged alike, and an empty
     table gives an empty result.
@@ -124,4 +145,4 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
             )
 
     schema = StructType(list(docs.schema)).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
-    return docs.mapInArrow(judge, schema)
+    return docs.mapInArrow(freeing_memory(judge), schema)
