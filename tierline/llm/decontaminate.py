@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.storage import stored
-from tierline.llm.texts import NOT_ALPHANUMERIC, blocks, text_bytes
+from tierline.llm.texts import NOT_ALPHANUMERIC, blocks, freeing_memory, text_bytes
 
 SEGMENT_BYTES = 24 << 20
 INDEX = "doc_ids binary, ends binary, terms binary, counts binary, positions binary"
@@ -57,7 +57,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             )
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(index, INDEX).withColumn("segment", F.monotonically_increasing_id())
+    return texts.mapInArrow(freeing_memory(index), INDEX).withColumn("segment", F.monotonically_increasing_id())
 
 
 @dataclass
@@ -95,7 +95,7 @@ def term_counts(index: DataFrame, terms: np.ndarray) -> dict[int, int]:
                     total += np.where(known[at] == terms, n[at], 0)
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(total)], names=["term", "n"])
 
-    rows = index.select("terms", "counts").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    rows = index.select("terms", "counts").mapInArrow(freeing_memory(count), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     return {r.term % (1 << 64): r.n for r in rows.collect()}
 
 
@@ -134,7 +134,7 @@ def _search(index: DataFrame, passages: Passages, slop: int) -> DataFrame:
                 yield _search_segment(batch.slice(at, 1).to_pylist()[0], every, plans, slop)
 
     return index.mapInArrow(
-        search, "segment long, place long, doc_id long, n_words long, hits binary, items array<string>, n_near long"
+        freeing_memory(search), "segment long, place long, doc_id long, n_words long, hits binary, items array<string>, n_near long"
     )
 
 
@@ -228,7 +228,7 @@ def find_contamination(
             )
 
     return found.mapInArrow(
-        count_hits,
+        freeing_memory(count_hits),
         "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean,"
         " items array<string>, n_near long",
     )

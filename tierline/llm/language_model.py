@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tierline.llm.attention import SCORED, Attention, Steps, untrained
 from tierline.llm.packing import ENCODED_BYTES, WordTokenizer, narrow, widen
 from tierline.llm.storage import stored
-from tierline.llm.texts import WHITE_SPACE, blocks, release_memory, text_bytes
+from tierline.llm.texts import WHITE_SPACE, blocks, freeing_memory, text_bytes
 
 #: Words whose counts every task holds (16 bytes each).
 MOST_WORDS = 500_000
@@ -44,7 +44,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             found, counts = np.unique(words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(freeing_memory(count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -87,11 +87,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             ids, ends = tokenizer.encode(batch.column("text"))
             packed = [narrow(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield batch.append_column("ids", pa.array(packed, pa.binary()))
-        tokenizer.forget()
-        release_memory()
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {key}, text string, ids binary"), "subwords")
+    return stored(docs.select("doc_id", "text").mapInArrow(freeing_memory(encode), f"doc_id {key}, text string, ids binary"), "subwords")
 
 
 def count_subwords(texts: DataFrame, size: int) -> np.ndarray:
@@ -108,7 +106,7 @@ def count_subwords(texts: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
 
     counts = np.zeros(size + 1)
-    for r in texts.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for r in texts.select("ids").mapInArrow(freeing_memory(count), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[r.id] = r.n
     return counts
 
@@ -157,7 +155,7 @@ def _averaged(texts: DataFrame, model: Attention, rate: float, passes: int) -> d
             yield row(total, windows)
 
     kind = "total binary, windows long"
-    sums = texts.mapInArrow(learn, kind).repartition(16).mapInArrow(add, kind).collect()
+    sums = texts.mapInArrow(freeing_memory(learn), kind).repartition(16).mapInArrow(freeing_memory(add), kind).collect()
     if not sums:
         return model.weights
     mean = sum(np.frombuffer(bytes(r.total)) for r in sums) / sum(r.windows for r in sums)
@@ -200,7 +198,7 @@ def score_texts(texts: DataFrame, words: WordCounts, model: Attention) -> DataFr
 
     key = texts.schema["doc_id"].dataType.simpleString()
     rows = texts.mapInArrow(
-        score, f"doc_id {key}, n_tokens long, n_known long, logs double, score double, rare array<long>"
+        freeing_memory(score), f"doc_id {key}, n_tokens long, n_known long, logs double, score double, rare array<long>"
     )
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
     rest = (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.components import components
 from tierline.llm.storage import stored, with_ids
-from tierline.llm.texts import WHITE_SPACE, Words, blocks, mix, text_bytes
+from tierline.llm.texts import WHITE_SPACE, Words, blocks, freeing_memory, mix, text_bytes
 
 #: Share of documents from which an n-gram counts as common, and is compared last.
 COMMON = 1 / 1000
@@ -75,7 +75,7 @@ def common_shingles(docs: DataFrame, shingles: Shingles) -> np.ndarray:
                 names=["shingle", "n", "docs"],
             )
 
-    counts = stored(docs.select("text").mapInArrow(count, "shingle long, n long, docs long"), "common")
+    counts = stored(docs.select("text").mapInArrow(freeing_memory(count), "shingle long, n long, docs long"), "common")
     total = counts.agg(F.sum("docs")).first()[0] or 0
     rows = counts.where("n > 0").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, total * COMMON))
     return np.sort(np.array([r.shingle for r in rows.collect()], np.int64).view(np.uint64))
@@ -109,7 +109,7 @@ def signatures(docs: DataFrame, shingles: Shingles, percent: int, common: np.nda
                 names=["doc_id", "n", "digest", "keys", "bitmap"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n long, digest binary, keys array<long>, bitmap binary")
+    return docs.mapInArrow(freeing_memory(sign), "doc_id long, n long, digest binary, keys array<long>, bitmap binary")
 
 
 class SignatureTree:
@@ -208,7 +208,7 @@ def _check(pairs: DataFrame, docs: DataFrame, shingles: Shingles, percent: int)
                 similar.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], names=["a", "b", "similar"])
 
-    return pairs.join(first, "a").join(second, "b").mapInArrow(judge, "a long, b long, similar boolean")
+    return pairs.join(first, "a").join(second, "b").mapInArrow(freeing_memory(judge), "a long, b long, similar boolean")
 
 
 def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, done: int, most: int) -> DataFrame:
@@ -248,7 +248,7 @@ def _apart(keys: DataFrame, parts: DataFrame, signs: DataFrame, percent: int, do
             yield found()
 
     dealt = members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return dealt.mapInArrow(join, "a long, b long, more boolean, key long")
+    return dealt.mapInArrow(freeing_memory(join), "a long, b long, more boolean, key long")
 
 
 def join_near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.storage import stored
-from tierline.llm.texts import CASED_WORDS, blocks, release_memory, text_bytes
+from tierline.llm.texts import CASED_WORDS, blocks, freeing_memory, text_bytes
 
 #: Memory for encoded words and pieces; a task that has filled it starts anew.
 KEPT_BYTES = 64 << 20
@@ -107,12 +107,6 @@ class WordTokenizer:
             return self._piece(word)
         return b"".join([self._piece(piece) for piece in self.pieces(word)])
 
-    def forget(self) -> None:
-        """Drop all remembered words; a task does so at its end, as its worker lives on."""
-        self.known.clear()
-        self.words.clear()
-        self.kept = 0
-
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, and each text's offsets in them."""
         data, ends = text_bytes(column)
@@ -126,7 +120,9 @@ class WordTokenizer:
                 found = known[raw] = self._new_word(raw)
                 self.kept += len(raw) + len(found) + WORD_BYTES
                 if self.kept > KEPT_BYTES:
-                    self.forget()
+                    self.known.clear()
+                    known.clear()
+                    self.kept = 0
             words.append(found)
         sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
         ids = np.frombuffer(b"".join(words), np.uint32)
@@ -168,11 +164,9 @@ def token_queues(docs: DataFrame, tokenizer_file: str, end_id: int, added_tokens
                 ],
                 names=["part", "source", "n_tokens", "doc_ids", "counts", "ids"],
             )
-        tokenizer.forget()
-        release_memory()
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"))
-    return texts.mapInArrow(encode, "part long, source string, n_tokens long, doc_ids binary, counts binary, ids binary")
+    return texts.mapInArrow(freeing_memory(encode), "part long, source string, n_tokens long, doc_ids binary, counts binary, ids binary")
 
 
 def narrow(ids: np.ndarray) -> bytes:
@@ -305,6 +299,6 @@ def pack(
                 yield _cut(row, row["first_token"], names.index(row["source"]), schedule)
 
     return placed.select("source", "first_token", "doc_ids", "counts", "ids").mapInArrow(
-        cut,
+        freeing_memory(cut),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     )
