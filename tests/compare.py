@@ -46,3 +46,13 @@ def assert_same_rows(df, sql: str, data_dir: str, tables: list[str]) -> None:
     only_s = list((s - d).elements())[:5]
     only_d = list((d - s).elements())[:5]
     assert not only_s and not only_d, f"spark only: {only_s}\nduckdb only: {only_d}"
+
+
+def failure_text(spark, error: Exception) -> str:
+    """A Spark failure with all its causes; a stream's own message names only the file."""
+    setting = "spark.sql.pyspark.jvmStacktrace.enabled"
+    spark.conf.set(setting, "true")
+    try:
+        return str(error)
+    finally:
+        spark.conf.unset(setting)

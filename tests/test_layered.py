@@ -15,6 +15,7 @@ import pytest
 from tierline.plans import layered
 from tierline.plans.layered import FeedSpec, SettingsError
 from tierline.plans.layout import Layout
+from tests.compare import failure_text
 from tierline.sources.files import EmptyFolderError
 from tierline.streaming.gold import GoldTarget
 
@@ -85,9 +86,11 @@ def test_reordered_header_fails_and_keeps_bronze(spark, users):
     folder, spec, layout = users
     layered.ingest_bronze(spark, layout, spec)
     cols = HEADER.strip().split(",")
-    write_file(folder, "swapped.csv", "x,1\n", header=",".join(reversed(cols[:2])) + "\n")
-    with pytest.raises(Exception):
+    cols[1], cols[2] = cols[2], cols[1]
+    write_file(folder, "swapped.csv", "5,A,B,C,D,E,F,2025-01-01T00:00:00+00:00,1\n", header=",".join(cols) + "\n")
+    with pytest.raises(Exception) as failure:
         layered.ingest_bronze(spark, layout, spec)
+    assert "CSV header does not conform to the schema" in failure_text(spark, failure.value)
     assert spark.read.table(layout.table(layout.bronze_schema, spec.bronze)).count() == 4
 
 
@@ -95,8 +98,9 @@ def test_malformed_integer_fails_instead_of_null(spark, users):
     folder, spec, layout = users
     layered.ingest_bronze(spark, layout, spec)
     write_file(folder, "bad.csv", "12a,A,B,C,D,E,F,2025-01-01T00:00:00+00:00,1\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception) as failure:
         layered.ingest_bronze(spark, layout, spec)
+    assert "MALFORMED_RECORD_IN_PARSING" in failure_text(spark, failure.value)
     ids = [r["id"] for r in spark.read.table(layout.table(layout.bronze_schema, spec.bronze)).collect()]
     assert len(ids) == 4 and ids.count(None) == 1
 

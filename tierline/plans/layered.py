@@ -33,7 +33,7 @@ from tierline.functions.columns import check_digest_bits
 from tierline.operators.changes import CHANGE_COLUMNS, count_changes
 from tierline.operators.summary import SUMMARY_SCHEMA, table_stats
 from tierline.plans.layout import Layout
-from tierline.sources.files import infer_schema, load_schema, read_files, save_schema
+from tierline.sources.files import UNFIT_LINE, infer_schema, load_schema, read_files, save_schema, unfit_lines
 from tierline.sources.folders import children, exists, join_path, own, remove_own, write_text
 from tierline.sources.versions import Version, VersionedTable
 from tierline.streaming.gold import GoldTarget, keep_latest, upsert_stream, version_changes
@@ -62,7 +62,9 @@ class FeedSpec:
     Without ``infer_types`` every landed column stays text, so codes keep their
     leading zeros. With ``change_log`` each merge appends the gold rows that it
     changed to ``<feed>_changes``. ``column_bits`` sets the digest length of single
-    sensitive columns; the others take ``hash_bits``.
+    sensitive columns; the others take ``hash_bits``. With ``quarantine``, landed CSV lines
+    that don't fit the schema go to bronze ``<feed>_quarantine`` instead of failing the
+    refresh; supply a schema then, as inference would widen the types to fit them.
     """
 
     feed: str
@@ -82,11 +84,16 @@ class FeedSpec:
     infer_types: bool = True
     change_log: bool = False
     column_bits: dict[str, int] = field(default_factory=dict, compare=False, hash=False)
+    quarantine: bool = False
 
     @property
     def bronze(self) -> str:
         return f"{self.feed}_raw"
 
+    @property
+    def unfit(self) -> str:
+        return f"{self.feed}_quarantine"
+
     @property
     def silver(self) -> str:
         return f"{self.feed}_staging"
@@ -155,16 +162,36 @@ def ingest_bronze(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFr
     """Append newly landed files of the feed to bronze ``<feed>_raw``."""
     layout.create_schemas(spark, layout.bronze_schema)
     schema = landing_schema(spark, layout, spec)
-    stream = bronze_frame(
+    stream = _landed(spark, spec, schema)
+    if spec.quarantine:
+        set_aside_unfit(spark, layout, spec)
+        stream = stream.where(F.col(UNFIT_LINE).isNull()).drop(UNFIT_LINE)
+    return _append(spark, layout, stream, spec.bronze)
+
+
+def set_aside_unfit(spark: SparkSession, layout: Layout, spec: FeedSpec) -> DataFrame:
+    """Append newly landed lines that don't fit to bronze ``<feed>_quarantine``.
+
+    Each has its file, first fault, text and load time (see ``unfit_lines``). This is
+    a stream of its own, so either table has every line once whatever fails between
+    them; the price is a second pass over the new files.
+    """
+    layout.create_schemas(spark, layout.bronze_schema)
+    schema = landing_schema(spark, layout, spec)
+    lines = unfit_lines(_landed(spark, spec, schema), schema, spec.read_options)
+    return _append(spark, layout, lines.select("file_name", "column_name", "value", "record", "load_timestamp"), spec.unfit)
+
+
+def _landed(spark: SparkSession, spec: FeedSpec, schema: StructType) -> DataFrame:
+    return bronze_frame(
         spark, spec.source_path, schema, spec.fmt, spec.header, spec.read_options,
-        max_files_per_trigger=spec.max_files_per_trigger,
-    )
-    table = layout.table(layout.bronze_schema, spec.bronze)
-    write_stream_table(
-        stream, table,
-        layout.table_path(layout.bronze_schema, spec.bronze),
-        layout.checkpoint(layout.bronze_schema, spec.bronze),
+        max_files_per_trigger=spec.max_files_per_trigger, keep_unfit=spec.quarantine,
     )
+
+
+def _append(spark: SparkSession, layout: Layout, stream: DataFrame, name: str) -> DataFrame:
+    table = layout.table(layout.bronze_schema, name)
+    write_stream_table(stream, table, layout.table_path(layout.bronze_schema, name), layout.checkpoint(layout.bronze_schema, name))
     return spark.read.table(table)
 
 

@@ -18,7 +18,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructField, StructType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, StructField, StructType
 
 # Timestamps are written with six fraction digits, with the offset for
 # instants and without it for local date-times.
@@ -47,6 +47,12 @@ CSV_READ_OPTIONS = {
 # by name, and a value that does not fit its type fails the read.
 STRICT_READ_OPTIONS = {"enforceSchema": "false", "mode": "FAILFAST"}
 
+# The column that holds the text of a line that doesn't fit, null for other lines.
+UNFIT_LINE = "_unfit_line"
+
+# Options that keep such lines; the header must still match.
+KEEP_UNFIT_OPTIONS = {"enforceSchema": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNFIT_LINE}
+
 # Streamed folders accept files of any modification time, so a late
 # delivery of an old file is still read (the default skips files a week
 # older than the newest seen).
@@ -166,14 +172,22 @@ def stream_files(
     header: bool = True,
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    keep_unfit: bool = False,
 ) -> DataFrame:
     """Incremental scan: each new file of the folder is read once.
 
     Progress lives in the checkpoint of the query that consumes the frame.
-    Typed CSV reads are strict, as in ``read_files``.
+    Typed CSV reads are strict, as in ``read_files``. With ``keep_unfit``, CSV lines
+    with a value of another type, or with more or fewer fields than the schema, don't
+    fail the read: a last column, ``UNFIT_LINE``, holds their text.
     """
     opts = _reader_options(fmt, header, options)
-    if fmt == "csv":
+    if keep_unfit:
+        if fmt != "csv":
+            raise ValueError(f"lines that don't fit can be kept for CSV files only, not for {fmt}")
+        opts.update(KEEP_UNFIT_OPTIONS)
+        schema = StructType([*schema.fields, StructField(UNFIT_LINE, StringType())])
+    elif fmt == "csv":
         opts.update(STRICT_READ_OPTIONS)
     opts["maxFileAge"] = STREAM_MAX_FILE_AGE
     if max_files_per_trigger:
@@ -181,6 +195,31 @@ def stream_files(
     return spark.readStream.format(fmt).options(**opts).schema(schema).load(path)
 
 
+def unfit_lines(lines: DataFrame, schema: StructType, options: dict | None = None) -> DataFrame:
+    """The lines of ``stream_files`` that don't fit, each with its first fault.
+
+    ``column_name`` and ``value`` are the first column whose text is not of its type
+    in ``schema``, and that text; both are null where the number of fields is wrong.
+    ``record`` is the line's text. Columns that ``schema`` doesn't have stay.
+    """
+    names = [n.replace("`", "``") for n in schema.names]
+    as_text = ", ".join(f"`{n}` string" for n in [*names, UNFIT_LINE])
+    fields = F.from_csv(UNFIT_LINE, as_text, {**_reader_options("csv", False, options), **KEEP_UNFIT_OPTIONS})
+    faults = [
+        F.when(F.col(f"_fields.`{n}`").isNotNull() & F.col(f"`{n}`").isNull(),
+               F.struct(F.lit(name).alias("column_name"), F.col(f"_fields.`{n}`").alias("value")))
+        for name, n in zip(schema.names, names, strict=True)
+    ]
+    fault = F.when(F.col(f"_fields.{UNFIT_LINE}").isNull(), F.coalesce(*faults))
+    others = [f"`{c}`" for c in lines.columns if c not in (*schema.names, UNFIT_LINE)]
+    return (
+        lines.where(F.col(UNFIT_LINE).isNotNull())
+        .withColumn("_fields", fields)
+        .withColumn("_fault", fault)
+        .select("_fault.column_name", "_fault.value", F.col(UNFIT_LINE).alias("record"), *others)
+    )
+
+
 def append_csv(df: DataFrame, path: str, options: dict | None = None) -> None:
     """Append a frame to a folder as new headered CSV files."""
     opts = dict(CSV_WRITE_OPTIONS)

@@ -108,9 +108,13 @@ def bronze_frame(
     header: bool = True,
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    keep_unfit: bool = False,
 ) -> DataFrame:
-    """New files of a landing folder, with their file name and load time."""
-    raw = stream_files(spark, source_path, schema, fmt, header, options, max_files_per_trigger)
+    """New files of a landing folder, with their file name and load time.
+
+    With ``keep_unfit``, lines that don't fit the schema come along (see ``stream_files``).
+    """
+    raw = stream_files(spark, source_path, schema, fmt, header, options, max_files_per_trigger, keep_unfit)
     return raw.transform(with_source_file).transform(with_load_time)
 
 
