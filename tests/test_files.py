@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tierline.plans import layered
 from tierline.plans.layered import FeedSpec
 from tierline.plans.layout import Layout
-from tierline.sources.files import append_csv, infer_schema, read_csv_typed
+from tierline.sources.files import append_csv, infer_schema, load_schema, read_csv_typed, save_schema
 
 SCHEMA = "k bigint, s string, x double, t timestamp_ntz"
 
@@ -62,3 +62,15 @@ def test_json_and_parquet_landing_folders(spark, tmp_path):
     spec = FeedSpec(feed="pfeed", source_path=pq_folder, fmt="parquet")
     assert infer_schema(spark, pq_folder, "parquet").names == ["id", "v", "timestamp"]
     assert layered.refresh_feed(spark, layout, spec).count() == 1
+
+
+def test_saved_schema_is_read_without_a_job(spark, tmp_path):
+    path = str(tmp_path / "schema")
+    assert load_schema(spark, path) is None
+    schema = spark.createDataFrame([], SCHEMA).schema
+    save_schema(spark, schema, path)
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "reading a schema")
+    assert load_schema(spark, path) == schema
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("", "")
