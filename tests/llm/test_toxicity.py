@@ -65,3 +65,11 @@ def test_odd_rows(spark, documents, odd_documents, no_documents, sf0001):
         assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
         assert len({r.score for r in rows if r.doc_id == 3}) == 1
         assert score_toxicity(no_documents, model).collect() == []
+
+
+def test_every_labelled_text_teaches_to_its_end(spark):
+    """More rows than a driver's sample would hold, with the telling word late in some; invented texts."""
+    rows = [(i, ("plain words " * (2000 if i % 500 == 0 else 2)) + ("zorgblatt" if i % 10 == 0 else "harmless"), int(i % 10 == 0)) for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    characters = learn(table.select("doc_id", "text"), table.select("doc_id", "toxic")).characters
+    assert characters == learn_characters([text for _, text, _ in rows])
