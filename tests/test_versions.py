@@ -49,6 +49,28 @@ def stored_text(root: str) -> bytes:
     return b"".join(p.read_bytes() for p in Path(root).rglob("*.parquet"))
 
 
+def test_buckets_follow_the_rows(spark, people, monkeypatch):
+    folder, spec, layout = people
+    spec = replace(spec, gold_buckets=None)
+    table = layered.gold_target(layout, spec).table
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        gold = layered.refresh_feed(spark, layout, spec)
+        assert (table.current(spark).buckets, gold.count()) == (8, 201)
+        monkeypatch.setattr("tierline.streaming.gold.BUCKET_ROWS", 10)
+        land(folder, "2.csv", [(7, "new", "Rivo", at(1)), (200, "one more", "Rivo", at(1))])
+        gold = layered.refresh_feed(spark, layout, spec)
+        version = table.current(spark)
+        assert (version.buckets, version.rows, version.ids) == (21, 202, 201)
+        assert {r.id: r.name for r in gold.collect()} == {**{i: f"n{i}" for i in range(200)}, None: "nobody", 7: "new", 200: "one more"}
+        land(folder, "3.csv", [(8, "newer", "Rivo", at(2))])
+        layered.refresh_feed(spark, layout, spec)
+        assert len(table.current(spark).changed_buckets(version)) == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_merge_writes_only_touched_buckets(spark, people):
     folder, spec, layout = people
     layered.refresh_all(spark, layout, [spec])
