@@ -12,6 +12,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,10 +46,22 @@ def people(tmp_path):
     return folder, FeedSpec("people", str(folder), sensitive=(), gold_buckets=16), layout_in(tmp_path)
 
 
+def codecs(folder: str) -> set[str]:
+    files = [pq.ParquetFile(p).metadata for p in Path(folder).rglob("*.parquet")]
+    return {m.row_group(g).column(0).compression for m in files for g in range(m.num_row_groups)}
+
+
 def stored_text(root: str) -> bytes:
     return b"".join(p.read_bytes() for p in Path(root).rglob("*.parquet"))
 
 
+def test_layers_are_stored_compressed(spark, people):
+    folder, spec, layout = people
+    layered.refresh_feed(spark, layout, spec)
+    for schema in (layout.bronze_schema, layout.silver_schema, layout.gold_schema):
+        assert codecs(layout.table_path(schema, "")) == {"ZSTD"}
+
+
 def test_buckets_follow_the_rows(spark, people, monkeypatch):
     folder, spec, layout = people
     spec = replace(spec, gold_buckets=None)
