@@ -60,6 +60,8 @@ def test_layers_are_stored_compressed(spark, people):
     layered.refresh_feed(spark, layout, spec)
     for schema in (layout.bronze_schema, layout.silver_schema, layout.gold_schema):
         assert codecs(layout.table_path(schema, "")) == {"ZSTD"}
+    layered.batch_load(spark, layout, spec)
+    assert codecs(layered.simple_table(layout, spec).path) == {"ZSTD"}
 
 
 def test_buckets_follow_the_rows(spark, people, monkeypatch):
