@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tierline.plans import layered
 from tierline.plans.layered import FeedSpec
 from tierline.plans.layout import Layout
-from tierline.sources.files import append_csv, infer_schema, load_schema, read_csv_typed, save_schema
+from tierline.sources.files import LISTING_TASKS, append_csv, infer_schema, load_schema, read_csv_typed, save_schema, stream_files
 
 SCHEMA = "k bigint, s string, x double, t timestamp_ntz"
 
@@ -74,3 +74,23 @@ def test_saved_schema_is_read_without_a_job(spark, tmp_path):
     assert load_schema(spark, path) == schema
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
     spark.sparkContext.setJobGroup("", "")
+
+
+def test_few_tasks_list_the_landed_files(spark, tmp_path):
+    """A session's own setting stays."""
+    schema = spark.createDataFrame([], "id bigint").schema
+    for given, expected in ((None, 2 * spark.sparkContext.defaultParallelism), (3, 3)):
+        session = spark.newSession()
+        if given:
+            session.conf.set(LISTING_TASKS, given)
+        stream_files(session, str(tmp_path), schema)
+        assert session.conf.get(LISTING_TASKS) == str(expected)
+
+
+def test_simple_tables_are_loaded_side_by_side(spark, tmp_path):
+    specs = []
+    for n, feed in enumerate(("birds", "fish", "trees"), start=1):
+        append_csv(spark.range(n), str(tmp_path / feed))
+        specs.append(FeedSpec(feed=feed, source_path=str(tmp_path / feed)))
+    layout = Layout(root=str(tmp_path / "store"), bronze_schema="side_bronze")
+    assert [t.count() for t in layered.load_tables(spark, layout, specs, parallel_feeds=3)] == [1, 2, 3]
