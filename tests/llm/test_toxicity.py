@@ -73,3 +73,16 @@ def test_every_labelled_text_teaches_to_its_end(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     characters = learn(table.select("doc_id", "text"), table.select("doc_id", "toxic")).characters
     assert characters == learn_characters([text for _, text, _ in rows])
+
+
+def test_texts_are_read_once_to_learn(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.range(30).selectExpr("id AS doc_id", "if(id % 2 = 0, 'you vile lout', 'a calm day') AS text")
+    learn(docs.mapInArrow(count, docs.schema), docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS toxic"))
+    assert read.value == 30
